@@ -269,3 +269,63 @@ def client_gigs(t: Tables, user_id: int | None = None) -> DataFrame:
     out = _with_counts_and_skills(gigs, t).withColumn("deadline", deadline_text(F.col("deadline")))
     cols = ("gig_id", "client_id", "title", "description", "budget", "deadline", "status", "created_at", "bid_count", "skills")
     return newest_first(out.select(*cols), "created_at", "gig_id")
+
+
+# Reference SQL (DuckDB dialect) stating the default-parameter results above
+# over views named after the tables; tests compare the operators with it.
+
+_BID_COUNTS_CTE = "bc AS (SELECT gig_id, count(DISTINCT bid_id) AS n FROM bids GROUP BY gig_id)"
+_SKILL_LISTS_CTE = (
+    "sk AS (SELECT gig_id, string_agg(skill_name, ', ' ORDER BY lower(skill_name), skill_name) AS skills "
+    "FROM (SELECT DISTINCT r.gig_id, s.skill_name FROM gig_skill_required r JOIN skills s USING (skill_id)) "
+    "GROUP BY gig_id)"
+)
+_FEED_CTE = f"""{_BID_COUNTS_CTE}, {_SKILL_LISTS_CTE},
+feed AS (
+  SELECT g.gig_id, g.title, g.description, g.budget, strftime(g.deadline, '%b %d, %Y') AS deadline,
+         g.status, g.created_at, g.client_id, u.name AS client_name, u.department,
+         coalesce(bc.n, 0)::BIGINT AS bid_count, sk.skills
+  FROM gigs g JOIN users u ON u.user_id = g.client_id
+  LEFT JOIN bc USING (gig_id) LEFT JOIN sk USING (gig_id))"""
+
+OPEN_GIG_FEED_SQL = f"""WITH {_FEED_CTE}
+SELECT * FROM feed WHERE status = 'Open' ORDER BY created_at DESC NULLS LAST, gig_id DESC"""
+
+GIG_BID_COUNTS_SQL = f"""WITH {_BID_COUNTS_CTE}
+SELECT g.gig_id, coalesce(bc.n, 0)::BIGINT AS bid_count FROM gigs g LEFT JOIN bc USING (gig_id)"""
+
+GIG_SKILL_LISTS_SQL = f"""WITH {_SKILL_LISTS_CTE}
+SELECT g.gig_id, sk.skills FROM gigs g LEFT JOIN sk USING (gig_id)"""
+
+OPEN_GIGS_SQL = "SELECT * FROM gigs WHERE status = 'Open'"
+
+ALL_GIGS_WITH_CLIENT_SQL = """SELECT g.gig_id, g.title, g.client_id, u.name AS client_name, u.department
+FROM gigs g JOIN users u ON u.user_id = g.client_id"""
+
+ALL_GIGS_WITH_SKILLS_SQL = f"""WITH {_SKILL_LISTS_CTE}
+SELECT g.gig_id, g.title, g.status, sk.skills FROM gigs g LEFT JOIN sk USING (gig_id)"""
+
+FULL_FEED_TITLES_SQL = f"""WITH {_FEED_CTE} SELECT gig_id, title, skills FROM feed"""
+
+FULL_BROWSE_FEED_SQL = f"""WITH {_FEED_CTE} SELECT gig_id, title, status, skills, bid_count FROM feed"""
+
+GIG_CARDS_SQL = f"""WITH {_FEED_CTE}
+SELECT gig_id,
+  CASE WHEN skills IS NULL THEN ['General'] ELSE string_split(skills, ', ')[1:3] END AS tags,
+  CASE WHEN position(' ' IN lower(status)) > 0
+       THEN substr(lower(status), 1, position(' ' IN lower(status)) - 1) || '-' || substr(lower(status), position(' ' IN lower(status)) + 1)
+       ELSE lower(status) END AS status_slug,
+  array_to_string(list_transform(string_split(client_name, ' '), lambda p: substr(p, 1, 1)), '') AS client_initials,
+  '$' || CAST(budget AS VARCHAR) AS price_label,
+  CASE WHEN position(', 2026' IN deadline) > 0
+       THEN substr(deadline, 1, position(', 2026' IN deadline) - 1) || substr(deadline, position(', 2026' IN deadline) + 6)
+       ELSE deadline END AS due_label,
+  CAST(bid_count AS VARCHAR) || ' proposal' || CASE WHEN bid_count = 1 THEN '' ELSE 's' END AS proposal_label,
+  CASE WHEN gig_id % 3 = 0 THEN 'mint' WHEN gig_id % 2 = 0 THEN 'blue' ELSE 'coral' END AS colour
+FROM feed"""
+
+ALL_CLIENT_GIGS_SQL = f"""WITH {_BID_COUNTS_CTE}, {_SKILL_LISTS_CTE}
+SELECT g.gig_id, g.client_id, g.title, g.description, g.budget, strftime(g.deadline, '%b %d, %Y') AS deadline,
+       g.status, g.created_at, coalesce(bc.n, 0)::BIGINT AS bid_count, sk.skills
+FROM gigs g LEFT JOIN bc USING (gig_id) LEFT JOIN sk USING (gig_id)
+ORDER BY g.created_at DESC NULLS LAST, g.gig_id DESC"""

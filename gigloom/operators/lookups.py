@@ -177,3 +177,66 @@ def dispute_queue(t: Tables) -> DataFrame:
     raisers = t["users"].select(F.col("user_id").alias("raised_by"), F.col("name").alias("raised_by_name"))
     out = disputes.join(gigs, "gig_id").join(raisers, "raised_by").select(*disputes.columns, "title", "raised_by_name")
     return out.orderBy(F.col("created_at").desc_nulls_last(), F.col("dispute_id").desc())
+
+
+# Reference SQL (DuckDB dialect) stating the default-parameter results above
+# over views named after the tables; tests compare the operators with it.
+
+USER_DIRECTORY_SQL = """SELECT user_id, name, email, department, batch, role_flag, avatar_color FROM users ORDER BY user_id"""
+
+REQUESTER_ACCOUNTS_SQL = """SELECT user_id, name, email, department, batch, role_flag, avatar_color FROM users
+WHERE user_id IN (SELECT actor_id FROM commands WHERE actor_id IS NOT NULL)"""
+
+REGISTRATION_EMAIL_MATCHES_SQL = """WITH r AS (
+  SELECT DISTINCT seq, json_extract_string(body, '$.email') AS email FROM commands
+  WHERE action = 'register' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.email') = 'VARCHAR')
+SELECT r.seq, r.email, u.user_id FROM r JOIN users u ON lower(u.email) = lower(r.email)"""
+
+GIG_PARTICIPANTS_SQL = """SELECT DISTINCT gig_id, client_id AS user_id FROM gigs
+UNION
+SELECT DISTINCT b.gig_id, b.freelancer_id FROM bids b JOIN gigs g ON g.gig_id = b.gig_id WHERE b.status = 'Accepted'"""
+
+AVAILABLE_ACTIONS_SQL = """WITH v AS (
+  SELECT client_id AS user_id, gig_id FROM gigs
+  UNION SELECT b.freelancer_id, b.gig_id FROM bids b JOIN gigs g ON g.gig_id = b.gig_id),
+p AS (SELECT gig_id, bool_or(status = 'Pending') AS has_pending FROM bids GROUP BY gig_id)
+SELECT v.user_id, v.gig_id,
+  v.user_id = g.client_id AS can_edit,
+  v.user_id = g.client_id AS can_delete,
+  v.user_id = g.client_id AND g.status = 'In Progress' AS can_complete,
+  v.user_id = g.client_id AND g.status = 'Completed' AS can_review,
+  v.user_id = g.client_id AND g.status NOT IN ('Completed', 'Disputed') AS can_dispute,
+  v.user_id = g.client_id AND coalesce(p.has_pending, false) AS can_accept,
+  v.user_id <> g.client_id AND g.status = 'Open' AS can_bid
+FROM v JOIN gigs g USING (gig_id) LEFT JOIN p USING (gig_id)"""
+
+GIG_DETAIL_SQL = """SELECT g.*, u.name AS client_name, u.department, u.batch FROM gigs g JOIN users u ON u.user_id = g.client_id"""
+
+GIG_BIDS_SQL = """SELECT b.*, u.name AS freelancer_name, u.department, u.avatar_color
+FROM (SELECT DISTINCT * FROM bids) b JOIN users u ON u.user_id = b.freelancer_id
+ORDER BY b.submitted_at DESC NULLS LAST, b.bid_id DESC"""
+
+GIG_REVIEWS_SQL = """SELECT r.*, u.name AS reviewer_name FROM reviews r JOIN users u ON u.user_id = r.reviewer_id"""
+
+FREELANCER_BIDS_SQL = """SELECT b.freelancer_id, b.bid_id, b.gig_id, b.proposed_price, b.message, b.status AS bid_status,
+  b.submitted_at, g.title AS gig_title, g.budget AS gig_budget, g.status AS gig_status, g.deadline,
+  u.name AS client_name, u.department AS client_department
+FROM (SELECT DISTINCT * FROM bids) b JOIN gigs g ON g.gig_id = b.gig_id JOIN users u ON u.user_id = g.client_id
+ORDER BY b.submitted_at DESC NULLS LAST, b.bid_id DESC"""
+
+DISPUTE_QUEUE_SQL = """SELECT d.*, g.title, u.name AS raised_by_name
+FROM disputes d JOIN gigs g ON g.gig_id = d.gig_id JOIN users u ON u.user_id = d.raised_by
+ORDER BY d.created_at DESC NULLS LAST, d.dispute_id DESC"""
+
+USER_PROFILES_SQL = """WITH own AS (
+  SELECT DISTINCT us.user_id, s.skill_id, s.skill_name, s.category FROM user_skills us JOIN skills s USING (skill_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id
+  ORDER BY lower(category), category, lower(skill_name), skill_name, skill_id) AS rn FROM own),
+lab AS (SELECT user_id, string_agg(skill_name, ' · ' ORDER BY rn) AS skills_label FROM ranked WHERE rn <= 3 GROUP BY user_id),
+r AS (SELECT reviewee_id AS user_id, ((200 * sum(rating) + count(*)) // (2 * count(*)))::DECIMAL(20,0) / 100 AS avg_rating
+  FROM reviews GROUP BY reviewee_id),
+ini AS (SELECT user_id, array_to_string(list_transform(string_split(name, ' '), lambda p: substr(p, 1, 1)), '') AS initials FROM users)
+SELECT u.user_id, ini.initials, substr(ini.initials, 1, 2) AS short_initials, upper(u.role_flag) AS role_label, u.batch,
+  coalesce(lab.skills_label, '') AS skills_label, coalesce(r.avg_rating, 0)::DECIMAL(3,2) AS reputation
+FROM users u JOIN ini USING (user_id) LEFT JOIN lab USING (user_id) LEFT JOIN r USING (user_id)"""

@@ -128,3 +128,56 @@ def skill_catalog(t: Tables) -> DataFrame:
     """The skill catalog by category, then name."""
     skills = t["skills"].select("skill_id", "skill_name", "category")
     return skills.orderBy(*catalog_order(skills))
+
+
+# Reference SQL (DuckDB dialect) stating the default-parameter results above
+# over views named after the tables; tests compare the operators with it.
+
+MARKET_TOTALS_SQL = """SELECT count(*)::BIGINT AS total,
+  count(*) FILTER (WHERE status = 'Open')::BIGINT AS open_count,
+  count(*) FILTER (WHERE status = 'Completed')::BIGINT AS completed_count,
+  CASE WHEN count(*) = 0 THEN 0
+       ELSE ((200 * count(*) FILTER (WHERE status = 'Completed') + count(*)) // (2 * count(*))) END::INTEGER AS completion_rate
+FROM gigs"""
+
+CLIENT_GIG_COUNTS_SQL = """SELECT u.user_id, count(g.gig_id)::BIGINT AS gig_count
+FROM users u LEFT JOIN gigs g ON g.client_id = u.user_id GROUP BY u.user_id"""
+
+PROPOSAL_TOTALS_SQL = """SELECT freelancer_id, count(*)::BIGINT AS bid_count, sum(proposed_price)::DECIMAL(20,2) AS potential_earnings
+FROM (SELECT DISTINCT * FROM bids) GROUP BY freelancer_id"""
+
+_RATINGS_CTE = """r AS (SELECT reviewee_id AS user_id,
+  ((200 * sum(rating) + count(*)) // (2 * count(*)))::DECIMAL(20,0) / 100 AS avg_rating
+  FROM reviews GROUP BY reviewee_id)"""
+
+AVERAGE_RATING_SQL = f"""WITH {_RATINGS_CTE}
+SELECT u.user_id, coalesce(r.avg_rating, 0)::DECIMAL(3,2) AS average_rating FROM users u LEFT JOIN r USING (user_id)"""
+
+_COMPLETED_CTE = """c AS (SELECT b.freelancer_id, count(DISTINCT b.gig_id)::BIGINT AS completed_gigs
+  FROM bids b JOIN gigs g ON g.gig_id = b.gig_id
+  WHERE b.status = 'Accepted' AND g.status = 'Completed' GROUP BY b.freelancer_id)"""
+
+COMPLETED_GIG_COUNTS_SQL = f"WITH {_COMPLETED_CTE} SELECT * FROM c"
+
+_SCORES_CTE = f"""{_RATINGS_CTE}, {_COMPLETED_CTE},
+scores AS (SELECT u.user_id, u.name, u.department, coalesce(c.completed_gigs, 0)::BIGINT AS completed_gigs,
+  coalesce(r.avg_rating, 0)::DECIMAL(3,2) AS average_rating
+  FROM users u LEFT JOIN c ON c.freelancer_id = u.user_id LEFT JOIN r ON r.user_id = u.user_id
+  WHERE u.role_flag = 'student')"""
+
+FREELANCER_SCORES_SQL = f"WITH {_SCORES_CTE} SELECT * FROM scores"
+
+TOP_FIVE_FREELANCERS_SQL = f"""WITH {_SCORES_CTE}
+SELECT * FROM scores ORDER BY average_rating DESC, completed_gigs DESC, user_id ASC LIMIT 5"""
+
+FIVE_PLACE_LEADERBOARD_SQL = f"""WITH {_SCORES_CTE}
+SELECT (row_number() OVER (ORDER BY average_rating DESC, completed_gigs DESC, user_id ASC))::INTEGER AS position,
+       user_id, name, completed_gigs, average_rating
+FROM scores ORDER BY average_rating DESC, completed_gigs DESC, user_id ASC LIMIT 5"""
+
+DISPUTE_COUNTERS_SQL = """SELECT count(*)::BIGINT AS total_disputes,
+  count(*) FILTER (WHERE d.status IS DISTINCT FROM 'Resolved')::BIGINT AS unresolved
+FROM disputes d JOIN gigs g ON g.gig_id = d.gig_id JOIN users u ON u.user_id = d.raised_by"""
+
+SKILL_CATALOG_SQL = """SELECT skill_id, skill_name, category FROM skills
+ORDER BY lower(category), category, lower(skill_name), skill_name, skill_id"""
