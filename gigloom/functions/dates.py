@@ -28,7 +28,7 @@ def _month_number(name: Column) -> Column:
 
 def _date_of(y: Column, m: Column, d: Column) -> Column:
     text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m.cast("string"), 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(m > 0, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(m > 0, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_deadline(text: Column) -> Column:
