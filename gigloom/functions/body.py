@@ -32,20 +32,26 @@ def _kind(type_name: Column) -> Column:
 
 
 def decode_body(df: DataFrame, fields: Iterable[str], body: str = "body") -> DataFrame:
-    """Add ``is_object`` and the kind and text of each field of the JSON body."""
+    """Add ``is_object`` and the kind and text of each field of the JSON body.
+
+    The body is parsed once; each field's type name is computed once in its own
+    projection and the kind is derived from it in the next one.
+    """
+    fields = list(fields)
     v = F.col(_VARIANT)
     out = df.withColumn(_VARIANT, F.expr(f"try_parse_json({body})"))
     out = out.withColumn("is_object", F.coalesce(F.expr(f"schema_of_variant({_VARIANT})").startswith("OBJECT"), F.lit(False)))
-    cols = []
+    typed = []
     for f in fields:
         path = F.lit(f"$.{f}")
-        type_name = F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$.{f}'))")
-        cols.append(F.when(F.col("is_object"), _kind(type_name)).alias(f"{f}__kind"))
-        cols.append(F.when(F.col("is_object"), F.try_variant_get(v, path, "string")).alias(f"{f}__text"))
+        typed.append(F.when(F.col("is_object"), F.expr(f"schema_of_variant(variant_get({_VARIANT}, '$.{f}'))")).alias(f"{f}__type"))
+        typed.append(F.when(F.col("is_object"), F.try_variant_get(v, path, "string")).alias(f"{f}__text"))
         if f == "skills":
-            cols.append(F.when(F.col("is_object"), type_name).alias("skills__type"))
-            cols.append(F.when(F.col("is_object"), F.try_variant_get(v, path, "array<bigint>")).alias("skills__array"))
-    return out.select("*", *cols).drop(_VARIANT)
+            typed.append(F.when(F.col("is_object"), F.try_variant_get(v, path, "array<bigint>")).alias("skills__array"))
+    out = out.select("*", *typed).drop(_VARIANT)
+    kinds = [F.when(F.col("is_object"), _kind(F.col(f"{f}__type"))).alias(f"{f}__kind") for f in fields]
+    out = out.select("*", *kinds)
+    return out.drop(*[f"{f}__type" for f in fields if f != "skills"])
 
 
 def kind(field: str) -> Column:

@@ -42,6 +42,7 @@ from gigloom.operators.conform import assign_ids
 from gigloom.operators.lookups import distinct_bids, distinct_commands, gig_participants
 from gigloom.operators.quality import is_well_formed_email
 from gigloom.schemas import AVATAR_COLOURS, MONEY, REQUIRED_FIELDS, SCHEMAS, SETTABLE_STATUSES
+from gigloom.session import checkpointed
 
 Tables = Mapping[str, DataFrame]
 Result = tuple[DataFrame, dict[str, DataFrame]]
@@ -131,7 +132,7 @@ def register_users(t: Tables) -> Result:
         ("duplicate", F.col("email_taken")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["email_key"], "duplicate")
-    cmds = reserve_ids(cmds, t["users"], "user_id", "reserved_id")
+    cmds = checkpointed(reserve_ids(cmds, t["users"], "user_id", "reserved_id"))
     applied = F.col("reason").isNull()
     colour = F.element_at(F.array(*[F.lit(c) for c in AVATAR_COLOURS]), (F.pmod(F.col("reserved_id"), F.lit(5)) + 1).cast("int"))
     outcomes = cmds.select(
@@ -182,7 +183,7 @@ def create_gigs(t: Tables) -> Result:
     with_id = _race(with_id.withColumn("__k", F.col("new_id_value")), ["__k"], "duplicate")
     cmds = with_id.unionByName(without).drop("__k")
     auto = assign_ids(t).withColumnRenamed("gig_id", "auto_id")
-    cmds = cmds.join(auto, "seq", "left").withColumn("new_gig_id", F.coalesce("new_id_value", "auto_id"))
+    cmds = checkpointed(cmds.join(auto, "seq", "left").withColumn("new_gig_id", F.coalesce("new_id_value", "auto_id")))
     applied = F.col("reason").isNull()
     ids = F.array_distinct(positive_skill_ids())
     outcomes = cmds.select(
@@ -242,7 +243,7 @@ def replacement_skills(edits: DataFrame) -> DataFrame:
 
 def edit_gigs(t: Tables) -> Result:
     """Owners or admins overwrite title, description, budget and deadline; the last applied edit wins."""
-    edits = _edits(t)
+    edits = checkpointed(_edits(t))
     outcomes = edits.select("seq", outcome_of(), F.col("target_gig").alias("gig_id"))
     applied = edits.where(F.col("reason").isNull())
     last = applied.groupBy(F.col("target_gig").alias("gig_id")).agg(F.max_by(F.struct(
@@ -279,7 +280,7 @@ def delete_gigs(t: Tables) -> Result:
         ("invalid_value", F.col("target_gig").isNull()),
         ("forbidden", ~F.col("owner_ok")),
     )
-    cmds = _race(cmds.withColumn("reason", reason), ["target_gig"], "forbidden")
+    cmds = checkpointed(_race(cmds.withColumn("reason", reason), ["target_gig"], "forbidden"))
     gone = cmds.where(F.col("reason").isNull()).select(F.col("target_gig").alias("gig_id")).distinct()
     dependents = {
         "skill_rows": t["gig_skill_required"].distinct(),
@@ -322,7 +323,7 @@ def create_bids(t: Tables) -> Result:
         ("duplicate", F.col("bid_exists")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["target_gig", "actor_id"], "duplicate")
-    cmds = reserve_ids(cmds, t["bids"], "bid_id", "reserved_id")
+    cmds = checkpointed(reserve_ids(cmds, t["bids"], "bid_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("bid_id"))
     added = cmds.where(applied).select(
@@ -352,7 +353,7 @@ def withdraw_bids(t: Tables) -> Result:
         ("invalid_value", F.col("target_bid").isNull()),
         ("forbidden", ~owner),
     )
-    cmds = _race(cmds.withColumn("reason", reason), ["target_bid"], "forbidden")
+    cmds = checkpointed(_race(cmds.withColumn("reason", reason), ["target_bid"], "forbidden"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select(
         "seq", outcome_of(), F.col("target_bid").alias("bid_id"),
@@ -399,7 +400,7 @@ def accept_bids(t: Tables) -> Result:
     Only the first applied acceptance of a gig finds Pending bids to reject;
     after it no bid of that gig is Pending any more.
     """
-    cmds = _accepts(t)
+    cmds = checkpointed(_accepts(t))
     applied_rows = cmds.where(F.col("reason").isNull())
     firsts = first_per_key(applied_rows, ["bid_gig"], "seq", "first_on_gig")
     pending = distinct_bids(t).where(F.col("status") == "Pending").groupBy(F.col("gig_id").alias("bid_gig")).agg(
@@ -540,7 +541,7 @@ def update_statuses(t: Tables) -> Result:
     cmds = _updates(t, gig_participants(t))
     candidates = cmds.where(F.col("reason").isNull())
     events = _status_events(t, candidates)
-    cmds = _finish_statuses(cmds, events)
+    cmds = checkpointed(_finish_statuses(cmds, events))
     outcomes = cmds.select("seq", outcome_of(), F.col("target_gig").alias("gig_id"), "settled")
     applied = cmds.where(F.col("reason").isNull()).select(
         F.col("target_gig").alias("gig_id"), "seq", "ts", F.col("new_status").alias("target")
@@ -571,7 +572,7 @@ def add_reviews(t: Tables) -> Result:
         ("duplicate", F.col("review_exists")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["target_gig", "actor_id", "reviewee"], "duplicate")
-    cmds = reserve_ids(cmds, t["reviews"], "review_id", "reserved_id")
+    cmds = checkpointed(reserve_ids(cmds, t["reviews"], "review_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("review_id"))
     added = cmds.where(applied).select(
@@ -592,7 +593,7 @@ def raise_disputes(t: Tables) -> Result:
         ("invalid_value", F.col("target_gig").isNull()),
         ("unknown_reference", F.col("gig_known").isNull()),
     )
-    cmds = reserve_ids(cmds.withColumn("reason", reason), t["disputes"], "dispute_id", "reserved_id")
+    cmds = checkpointed(reserve_ids(cmds.withColumn("reason", reason), t["disputes"], "dispute_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("dispute_id"), F.col("target_gig").alias("gig_id"))
     done = cmds.where(applied)
@@ -616,7 +617,7 @@ def resolve_disputes(t: Tables) -> Result:
     Returns (changed disputes, tables) and leaves the per-command verdicts to
     ``resolution_rejects``.
     """
-    cmds = _resolutions(t)
+    cmds = checkpointed(_resolutions(t))
     applied = cmds.where(F.col("reason").isNull())
     last = applied.groupBy(F.col("target").alias("dispute_id")).agg(F.max_by(F.struct(
         F.col("seq").alias("last_seq"), text("resolution").alias("resolution"),

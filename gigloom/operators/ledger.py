@@ -15,7 +15,7 @@ Tables = Mapping[str, DataFrame]
 def reconcile_ledger(t: Tables) -> DataFrame:
     """Gigs and transactions where the ledger and the rule disagree: missing, amount, not_completed, orphan."""
     accepted = (
-        t["bids"].where(F.col("status") == "Accepted").dropDuplicates(["bid_id"])
+        t["bids"].where(F.col("status") == "Accepted").distinct()
         .groupBy("gig_id").agg(F.max("proposed_price").alias("top_price"))
     )
     gigs = t["gigs"].select("gig_id", "status", "budget").join(accepted, "gig_id", "left").select(

@@ -17,13 +17,17 @@ PUBLIC_USER_COLUMNS = ("user_id", "name", "email", "department", "batch", "role_
 
 
 def distinct_commands(t: Tables) -> DataFrame:
-    """The request log with each repeated delivery (same seq, identical row) kept once."""
-    return t["commands"].dropDuplicates(["seq"])
+    """The request log with each repeated delivery (same seq, identical row) kept once.
+
+    Repeats are identical rows, so a plain ``distinct`` (a hash aggregate on the
+    row) removes them without a sort.
+    """
+    return t["commands"].distinct()
 
 
 def distinct_bids(t: Tables) -> DataFrame:
     """Bids with each repeated delivery (same bid_id, identical row) kept once."""
-    return t["bids"].dropDuplicates(["bid_id"])
+    return t["bids"].distinct()
 
 
 def user_directory(t: Tables) -> DataFrame:

@@ -45,7 +45,7 @@ def client_gig_counts(t: Tables) -> DataFrame:
 
 def proposal_summary(t: Tables) -> DataFrame:
     """Per freelancer: distinct bids and the exact sum of their proposed prices, over every status."""
-    bids = t["bids"].dropDuplicates(["bid_id"])
+    bids = t["bids"].distinct()
     return bids.groupBy("freelancer_id").agg(
         F.count(F.lit(1)).alias("bid_count"),
         F.sum("proposed_price").cast("decimal(20,2)").alias("potential_earnings"),

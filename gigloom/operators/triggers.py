@@ -48,7 +48,7 @@ def start_accepted_gigs(t: Tables, new_bids: DataFrame | None = None) -> tuple[D
 
 def settle_completed_gigs(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:
     """For each change into Completed, add the gig's Pending transaction or refresh its completion time."""
-    log = t["gig_status_log"].dropDuplicates(["change_id"])
+    log = t["gig_status_log"].distinct()
     changes = log.where(
         (F.col("new_status") == "Completed") & F.col("old_status").isNotNull() & (F.col("old_status") != "Completed")
     ).join(t["gigs"].select("gig_id"), "gig_id", "left_semi")

@@ -58,3 +58,14 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared output root."""
     return os.path.join(output_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpointed(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where several outputs derive from one expensive intermediate result,
+    so each output does not recompute it and a lost executor re-reads files
+    instead of replaying the whole lineage.
+    """
+    output_root(df.sparkSession)
+    return df.checkpoint(eager=True)

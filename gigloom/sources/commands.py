@@ -22,7 +22,7 @@ def classify_commands(commands: DataFrame) -> DataFrame:
     'unknown_action' when the action is not one of the known ones (exact text),
     else NULL.  A missing actor is left for the change jobs to judge.
     """
-    cmds = decode_body(commands.dropDuplicates(["seq"]), [])
+    cmds = decode_body(commands.distinct(), [])
     reason = (
         F.when(~F.col("is_object"), F.lit("malformed"))
         .when(~F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)), F.lit("unknown_action"))
