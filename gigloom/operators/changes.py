@@ -37,7 +37,7 @@ from gigloom.functions.body import (
     whole,
 )
 from gigloom.functions.dates import parse_deadline
-from gigloom.functions.ordering import first_per_key, previous_in_group, rank_by
+from gigloom.functions.ordering import first_per_key, previous_in_group, rank_by, running_max_before
 from gigloom.operators.conform import assign_ids
 from gigloom.operators.lookups import distinct_bids, distinct_commands, gig_participants
 from gigloom.operators.quality import is_well_formed_email
@@ -652,3 +652,73 @@ def _resolutions(t: Tables) -> DataFrame:
 
 def resolution_rejects(t: Tables) -> DataFrame:
     return _resolutions(t).where(F.col("reason").isNotNull()).select("seq", "action", "reason")
+
+
+# ---------------------------------------------------------------- interleaved acceptances and status changes
+
+def accept_and_settle(t: Tables) -> Result:
+    """Apply acceptance and status requests together, in seq order.
+
+    Acceptances depend only on the stored bids and gigs, so they are judged
+    first.  A status request may then be made by the client or by anyone
+    whose bid was Accepted in the stored table or by an applied acceptance
+    with a lower seq.  Every applied acceptance moves its gig to In Progress,
+    so the status before each request is a lag over both kinds of events.
+    A settlement pays the highest Accepted price at the moment the gig
+    enters Completed: the stored Accepted prices and those accepted earlier.
+    Returns one outcome row per command (seq, action, outcome, gig_id,
+    settled) and the new bids, gigs and transactions.
+    """
+    accepts = checkpointed(_accepts(t))
+    applied_accepts = accepts.where(F.col("reason").isNull())
+    # Earliest applied acceptance per (gig, freelancer): from then on they take part.
+    won = applied_accepts.groupBy(F.col("bid_gig").alias("target_gig"), F.col("bid_freelancer").alias("actor_id")).agg(
+        F.min("seq").alias("won_at")
+    )
+    stored = gig_participants(t).select(
+        F.col("gig_id").alias("target_gig"), F.col("user_id").alias("actor_id"), F.lit(True).alias("stored_participant")
+    )
+    cmds = staged(t, "update_status").withColumn("target_gig", whole("gig_id"))
+    cmds = cmds.withColumn("new_status", F.when(kind("status") == "string", text("status")))
+    cmds = cmds.join(stored, ["target_gig", "actor_id"], "left").join(won, ["target_gig", "actor_id"], "left")
+    participant = F.coalesce("stored_participant", F.lit(False)) | F.coalesce(F.col("won_at") < F.col("seq"), F.lit(False))
+    reason = first_reason(
+        *base_reasons("update_status"),
+        ("invalid_value", F.col("target_gig").isNull() | ~F.coalesce(F.col("new_status").isin(*SETTABLE_STATUSES), F.lit(False))),
+        ("forbidden", ~participant),
+    )
+    cmds = cmds.withColumn("reason", reason)
+    events = _status_events(t, cmds.where(F.col("reason").isNull()), applied_accepts)
+    cmds = checkpointed(_finish_statuses(cmds, events))
+
+    # Highest Accepted price before each firing: stored winners, then a running maximum over acceptances.
+    firing = cmds.where(F.col("settled")).select(F.col("target_gig").alias("gig_id"), "seq", "ts")
+    price_events = applied_accepts.select(F.col("bid_gig").alias("gig_id"), "seq", F.col("bid_price").alias("price")).unionByName(
+        firing.select("gig_id", "seq", F.lit(None).cast(MONEY).alias("price"))
+    )
+    prior = running_max_before(price_events, "gig_id", "seq", "price", "accepted_before")
+    stored_top = t["bids"].where(F.col("status") == "Accepted").groupBy("gig_id").agg(F.max("proposed_price").alias("stored_top"))
+    budgets = t["gigs"].select("gig_id", "budget")
+    amounts = (
+        firing.join(prior.where(F.col("price").isNull()).select("gig_id", "seq", "accepted_before"), ["gig_id", "seq"], "left")
+        .join(stored_top, "gig_id", "left").join(budgets, "gig_id", "left")
+        .select("gig_id", F.col("seq").alias("order"),
+                F.coalesce(F.greatest("accepted_before", "stored_top"), F.col("budget")).cast(MONEY).alias("amount"))
+    )
+    firings = firing.select("gig_id", F.col("seq").alias("order"), F.col("ts").alias("at"))
+    _, ledger = settle(t, firings, amounts)
+
+    after_accepts = apply_acceptances(t, applied_accepts)
+    statuses = events.join(
+        cmds.where(F.col("reason").isNull()).select(F.col("target_gig").alias("gig_id"), "seq", F.lit(True).alias("ok")),
+        ["gig_id", "seq"], "left",
+    ).where((F.col("kind") == "accept") | F.col("ok"))
+    stamped = statuses.join(
+        accepts.select("seq", "ts").unionByName(cmds.select("seq", "ts")), "seq"
+    ).select("gig_id", "seq", "ts", "target")
+    new_gigs = _new_gigs_after_status(t, stamped)
+
+    outcomes = accepts.select(
+        "seq", "action", outcome_of(), F.col("known_gig").alias("gig_id"), F.lit(None).cast("boolean").alias("settled")
+    ).unionByName(cmds.select("seq", "action", outcome_of(), F.col("target_gig").alias("gig_id"), "settled"))
+    return outcomes, {"bids": after_accepts["bids"], "gigs": new_gigs, "transactions": ledger}

@@ -136,3 +136,8 @@ def settle_completed_gigs_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_change(spark, "settle_completed_gigs", lambda: triggers.settle_completed_gigs(load_tables(spark, folder)))
 
 
+
+
+def accept_and_settle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Interleaved acceptances and status changes in seq order; writes bids, gigs and the ledger."""
+    return run_change(spark, "accept_and_settle", lambda: changes.accept_and_settle(load_tables(spark, folder)))

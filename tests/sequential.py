@@ -507,3 +507,19 @@ def resolve_disputes(db):
         if r:
             rejects.append((c["seq"], "resolve_dispute", r))
     return sorted(changed.values()), rejects
+
+
+def accept_and_settle(db):
+    """Acceptances and status requests applied together in seq order."""
+    m = Market(db)
+    cmds = sorted(distinct_commands(db, "accept_bid") + distinct_commands(db, "update_status"), key=lambda c: c["seq"])
+    out, ledger = [], []
+    for c in cmds:
+        b = body_of(c["body"])
+        if c["action"] == "accept_bid":
+            r, bid, gid, rej = accept(m, c, b)
+            out.append((c["seq"], "accept_bid", r or "applied", gid, None))
+        else:
+            r, gid, settled = update_status(m, c, b, ledger)
+            out.append((c["seq"], "update_status", r or "applied", gid, settled))
+    return out, m

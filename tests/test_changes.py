@@ -46,3 +46,17 @@ def test_status_updates_leave_ledger_consistent(spark, small):
     assert got == want
     gigs = {r["gig_id"]: (r["status"], r["submitted_at"], r["completed_at"]) for r in tables["gigs"].collect()}
     assert gigs == {g: (x["status"], x["submitted_at"], x["completed_at"]) for g, x in market.gigs.items()}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_accept_and_settle_equals_one_at_a_time(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    out, tables = changes.accept_and_settle(load_tables(spark, folder))
+    want, market = S.accept_and_settle(S.load(folder))
+    ok, msg = same_rows(spark_rows(out), want)
+    assert ok, msg
+    ledger = {r["gig_id"]: (r["amount"], r["completed_at"]) for r in tables["transactions"].collect()}
+    assert ledger == {g: (tx["amount"], tx["completed_at"]) for g, tx in market.transactions.items()}
+    statuses = {r["gig_id"]: (r["status"], r["completed_at"]) for r in tables["gigs"].collect()}
+    assert statuses == {g: (x["status"], x["completed_at"]) for g, x in market.gigs.items()}
+    assert {r["bid_id"]: r["status"] for r in tables["bids"].collect()} == {b: x["status"] for b, x in market.bids.items()}
