@@ -19,7 +19,7 @@ def _ids(spark: SparkSession, keys: Iterable[int] | DataFrame) -> DataFrame:
 
 
 def _minus(df: DataFrame, ids: DataFrame, col: str) -> DataFrame:
-    return df.join(ids.withColumnRenamed("id", col), col, "left_anti")
+    return df.join(ids.withColumnRenamed("id", col), col, "left_anti").select(*df.columns)
 
 
 def cascade_delete(t: Tables, table: str, keys: Iterable[int] | DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -59,7 +59,14 @@ def staged(t: Tables, action: str, extra_fields: tuple[str, ...] = ()) -> DataFr
         F.lit(True).alias("actor_known"),
         (F.col("role_flag") == "admin").alias("actor_admin"),
     )
-    return cmds.join(actors, "actor_id", "left").withColumns({
+    out = cmds.join(actors, "actor_id", "left")
+    if "user_since" in t.keys():
+        # Accounts registered by the same log exist only for commands after their registration.
+        since = t["user_since"].select(F.col("user_id").alias("actor_id"), F.col("since_seq"))
+        out = out.join(since, "actor_id", "left").withColumn(
+            "actor_known", F.col("actor_known") & ~F.coalesce(F.col("since_seq") >= F.col("seq"), F.lit(False))
+        ).drop("since_seq")
+    return out.withColumns({
         "actor_known": F.coalesce("actor_known", F.lit(False)),
         "actor_admin": F.coalesce("actor_admin", F.lit(False)),
     })
@@ -261,7 +268,7 @@ def edit_gigs(t: Tables) -> Result:
 
 
 def apply_skill_replacement(required: DataFrame, replaced: DataFrame) -> DataFrame:
-    kept = required.join(replaced.select("gig_id"), "gig_id", "left_anti")
+    kept = required.join(replaced.select("gig_id"), "gig_id", "left_anti").select(*required.columns)
     added = replaced.select("gig_id", F.explode("skill_ids").alias("skill_id"))
     return kept.unionByName(added)
 
@@ -301,7 +308,7 @@ def delete_gigs(t: Tables) -> Result:
         *[F.when(applied, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in dependents],
     )
     changed = {
-        name: t[name].join(gone, "gig_id", "left_anti")
+        name: t[name].join(gone, "gig_id", "left_anti").select(*t[name].columns)
         for name in ("gigs", "gig_skill_required", "bids", "transactions", "reviews", "disputes")
     }
     return outcomes, changed
@@ -360,7 +367,7 @@ def withdraw_bids(t: Tables) -> Result:
         F.when(applied, F.col("bid_status_before")).alias("bid_status"),
     )
     gone = cmds.where(applied).select(F.col("target_bid").alias("bid_id"))
-    return outcomes, {"bids": t["bids"].join(gone, "bid_id", "left_anti")}
+    return outcomes, {"bids": t["bids"].join(gone, "bid_id", "left_anti").select(*t["bids"].columns)}
 
 
 def _accepts(t: Tables) -> DataFrame:

@@ -65,12 +65,15 @@ def check_schema(spark: SparkSession, folder: str, name: str) -> None:
 
 
 def write_tables(frames: Mapping[str, DataFrame], folder: str, names: Iterable[str] | None = None,
-                 partition_by: Mapping[str, str] | None = None) -> None:
-    """Write each table under ``folder``; a status-partitioned table keeps '' distinct from NULL."""
+                 partition_by: Mapping[str, str] | None = None, mode: str = "errorifexists") -> None:
+    """Write each table under ``folder``, optionally partitioned by a column per table."""
     partition_by = dict(partition_by or {})
     for name in names or frames.keys():
         df = frames[name]
-        writer = df.write.mode("errorifexists")
+        if name in SCHEMAS:
+            extra = [c for c in df.columns if c not in SCHEMAS[name].fieldNames()]
+            df = df.select(*SCHEMAS[name].fieldNames(), *extra)
+        writer = df.write.mode(mode)
         part = partition_by.get(name)
         if part:
             writer = writer.partitionBy(part)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gigloom.operators.metrics import totals_row
 from gigloom.session import new_run_dir
+from gigloom.sources import files
 from gigloom.sources.tables import read_table
 from gigloom.streaming.sources import read_table_stream
 
@@ -82,10 +83,9 @@ def run_market_stats_stream(spark: SparkSession, folder: str, state_dir: str,
     )
     query.awaitTermination()
     start = starting_counts(read_table(spark, folder, "gigs"))
-    try:
-        sums = spark.read.parquet(sums_dir)
-    except Exception:
+    if not files.child_names(spark, sums_dir):
         return combine(start, None)
+    sums = spark.read.parquet(sums_dir)
     latest = sums.where(F.col("batch") == sums.agg(F.max("batch")).scalar())
     return combine(start, latest)
 

@@ -7,14 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gigloom.schemas import SCHEMAS
+from gigloom.sources import files
 from gigloom.sources.tables import table_path
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
-
-
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one table under its declared schema.
 
@@ -26,7 +22,7 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_local_file(path):
+    if files.is_file(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
