@@ -90,8 +90,13 @@ def _clients(t: Tables) -> DataFrame:
     )
 
 
-def _search_condition(text: str) -> Column | None:
-    term = text.strip(SERVER_TRIM_CHARS)
+# The feed's search box strips these from both ends of the text: space, tab,
+# newline, carriage return and NUL.
+FEED_TRIM_CHARS = " \t\n\r\x00"
+
+
+def _search_condition(text: str, trim_chars: str = SERVER_TRIM_CHARS) -> Column | None:
+    term = text.strip(trim_chars)
     if term == "":
         return None
     pattern = "%" + term.lower() + "%"
@@ -129,7 +134,7 @@ def gig_feed(t: Tables, status: str = "Open", skill_id: int = 0, text: str = "")
         needed = t["gig_skill_required"].where(F.col("skill_id") == F.lit(skill_id)).select("gig_id")
         gigs = gigs.join(needed, "gig_id", "left_semi")
     joined = gigs.join(_clients(t), "client_id")
-    cond = _search_condition(text)
+    cond = _search_condition(text, FEED_TRIM_CHARS)
     if cond is not None:
         joined = joined.where(cond)
     feed = _with_counts_and_skills(joined, t).withColumn("deadline", deadline_text(F.col("deadline")))
