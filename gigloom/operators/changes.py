@@ -27,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigloom.functions.body import (
-    decode_body,
     first_missing,
     kind,
     money_of,
@@ -39,7 +38,7 @@ from gigloom.functions.body import (
 from gigloom.functions.dates import parse_deadline
 from gigloom.functions.ordering import first_per_key, previous_in_group, rank_by, running_max_before
 from gigloom.operators.conform import assign_ids
-from gigloom.operators.lookups import distinct_bids, distinct_commands, gig_participants
+from gigloom.operators.lookups import decoded_commands, distinct_bids, gig_participants
 from gigloom.operators.quality import is_well_formed_email
 from gigloom.schemas import AVATAR_COLOURS, MONEY, REQUIRED_FIELDS, SCHEMAS, SETTABLE_STATUSES
 from gigloom.session import checkpointed
@@ -53,7 +52,7 @@ Result = tuple[DataFrame, dict[str, DataFrame]]
 def staged(t: Tables, action: str, extra_fields: tuple[str, ...] = ()) -> DataFrame:
     """Distinct commands of one action with decoded body fields and the actor's standing."""
     fields = tuple(dict.fromkeys(REQUIRED_FIELDS[action] + extra_fields))
-    cmds = decode_body(distinct_commands(t).where(F.col("action") == action), fields)
+    cmds = decoded_commands(t, [action], fields)
     actors = t["users"].select(
         F.col("user_id").alias("actor_id"),
         F.lit(True).alias("actor_known"),
@@ -102,9 +101,14 @@ def _max_id(df: DataFrame, col: str) -> Column:
     return df.agg(F.coalesce(F.max(col), F.lit(0)).alias("m")).scalar()
 
 
-def reserve_ids(cmds: DataFrame, stored: DataFrame, id_col: str, out_col: str) -> DataFrame:
-    """Each command reserves (largest stored id + its rank by seq), applied or not."""
-    ranked = rank_by(cmds.select("seq"), "seq", "__rank")
+def reserve_ids(t: Tables, action: str, cmds: DataFrame, stored: DataFrame, id_col: str, out_col: str) -> DataFrame:
+    """Each command reserves (largest stored id + its rank by seq), applied or not.
+
+    The ranking reads only the distinct seqs of the action straight from the
+    log, so it does not recompute the checks that produced ``cmds``.
+    """
+    seqs = t["commands"].where(F.col("action") == action).select("seq").distinct()
+    ranked = rank_by(seqs, "seq", "__rank")
     ids = ranked.select("seq", (_max_id(stored, id_col) + F.col("__rank")).alias(out_col))
     return cmds.join(ids, "seq")
 
@@ -117,7 +121,12 @@ def _stamp(df: DataFrame, flag: str, reason_col: str, reason: str) -> DataFrame:
 
 
 def _race(df: DataFrame, keys: list[str], reason: str) -> DataFrame:
-    """Among rows still without a reason, the lowest seq per key is applied; the rest get ``reason``."""
+    """Among rows still without a reason, the lowest seq per key is applied; the rest get ``reason``.
+
+    The input is checkpointed first: it is read three times below (open rows,
+    their per-key minimum, closed rows) and should not be recomputed each time.
+    """
+    df = checkpointed(df)
     open_rows = df.where(F.col("reason").isNull())
     closed = df.where(F.col("reason").isNotNull()).withColumn("__win", F.lit(False))
     flagged = first_per_key(open_rows, keys, "seq", "__win")
@@ -139,7 +148,7 @@ def register_users(t: Tables) -> Result:
         ("duplicate", F.col("email_taken")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["email_key"], "duplicate")
-    cmds = checkpointed(reserve_ids(cmds, t["users"], "user_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "register", cmds, t["users"], "user_id", "reserved_id"))
     applied = F.col("reason").isNull()
     colour = F.element_at(F.array(*[F.lit(c) for c in AVATAR_COLOURS]), (F.pmod(F.col("reserved_id"), F.lit(5)) + 1).cast("int"))
     outcomes = cmds.select(
@@ -330,7 +339,7 @@ def create_bids(t: Tables) -> Result:
         ("duplicate", F.col("bid_exists")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["target_gig", "actor_id"], "duplicate")
-    cmds = checkpointed(reserve_ids(cmds, t["bids"], "bid_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "create_bid", cmds, t["bids"], "bid_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("bid_id"))
     added = cmds.where(applied).select(
@@ -579,7 +588,7 @@ def add_reviews(t: Tables) -> Result:
         ("duplicate", F.col("review_exists")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["target_gig", "actor_id", "reviewee"], "duplicate")
-    cmds = checkpointed(reserve_ids(cmds, t["reviews"], "review_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "review", cmds, t["reviews"], "review_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("review_id"))
     added = cmds.where(applied).select(
@@ -600,7 +609,7 @@ def raise_disputes(t: Tables) -> Result:
         ("invalid_value", F.col("target_gig").isNull()),
         ("unknown_reference", F.col("gig_known").isNull()),
     )
-    cmds = checkpointed(reserve_ids(cmds.withColumn("reason", reason), t["disputes"], "dispute_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "dispute", cmds.withColumn("reason", reason), t["disputes"], "dispute_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("dispute_id"), F.col("target_gig").alias("gig_id"))
     done = cmds.where(applied)

@@ -7,17 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigloom.functions.body import decode_body, kind, money_of, text, whole
+from gigloom.functions.body import kind, money_of, text, whole
 from gigloom.functions.dates import parse_deadline
 from gigloom.functions.ordering import rank_by
-from gigloom.operators.lookups import distinct_bids, distinct_commands, gig_participants
+from gigloom.operators.lookups import decoded_commands, distinct_bids, gig_participants
+from gigloom.session import checkpointed
 
 Tables = Mapping[str, DataFrame]
 
 
 def normalize_deadlines(t: Tables) -> DataFrame:
     """Deadline texts of gig create and edit requests read as dates; unreadable ones are invalid."""
-    cmds = decode_body(distinct_commands(t).where(F.col("action").isin("create_gig", "edit_gig")), ["deadline"])
+    cmds = decoded_commands(t, ["create_gig", "edit_gig"], ["deadline"])
     cmds = cmds.where(F.col("is_object") & (kind("deadline") == "string"))
     d = parse_deadline(text("deadline"))
     return cmds.select(
@@ -31,9 +32,7 @@ def _present(field: str):
 
 def conform_rows(t: Tables) -> DataFrame:
     """Gig creation requests as typed gigs rows with defaults, naming the first field that failed to convert."""
-    cmds = decode_body(
-        distinct_commands(t).where(F.col("action") == "create_gig"), ["new_id", "title", "description", "budget", "deadline"]
-    ).where("is_object")
+    cmds = decoded_commands(t, ["create_gig"], ["new_id", "title", "description", "budget", "deadline"]).where("is_object")
     new_id = whole("new_id")
     budget = money_of("budget")
     deadline = F.when(kind("deadline") == "string", parse_deadline(text("deadline")))
@@ -62,7 +61,7 @@ def _is_admin(users: DataFrame) -> DataFrame:
 def authorize_commands(t: Tables) -> DataFrame:
     """Allowed or not, for each ownership-checked request, judged against the stored tables."""
     actions = ("edit_gig", "delete_gig", "delete_bid", "accept_bid", "update_status")
-    cmds = decode_body(distinct_commands(t).where(F.col("action").isin(*actions)), ["gig_id", "bid_id"]).where("is_object")
+    cmds = decoded_commands(t, actions, ["gig_id", "bid_id"]).where("is_object")
     cmds = cmds.select("seq", "action", "actor_id", whole("gig_id").alias("target_gig"), whole("bid_id").alias("target_bid"))
     gigs = t["gigs"].select(F.col("gig_id").alias("target_gig"), F.col("client_id").alias("gig_client"))
     bids = distinct_bids(t).select(
@@ -106,8 +105,9 @@ def assign_ids(t: Tables) -> DataFrame:
     not depend on partitioning.
     """
     creates = _positive_new_id(
-        decode_body(distinct_commands(t).where(F.col("action") == "create_gig"), ["new_id"]).where("is_object")
-    )
+        decoded_commands(t, ["create_gig"], ["new_id"]).where("is_object")
+    ).select("seq", "new_id_value")
+    creates = checkpointed(creates)
     requests = creates.where(F.col("new_id_value").isNull()).select("seq")
     ceiling = (
         t["gigs"].select(F.col("gig_id").alias("id"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigloom.functions.body import decode_body, kind, text
+from gigloom.functions.body import kind, text
 from gigloom.functions.text import initials
 from gigloom.schemas import RATING_AVG
 
@@ -25,6 +25,19 @@ def distinct_commands(t: Tables) -> DataFrame:
     return t["commands"].distinct()
 
 
+def decoded_commands(t: Tables, actions: tuple[str, ...] | list[str], fields) -> DataFrame:
+    """Requests of the given actions with their body fields decoded, each repeated delivery once.
+
+    The body is decoded row by row first and the narrow decoded rows are then
+    de-duplicated, so the JSON text is parsed once per row, in the scan's
+    tasks, and the long body never takes part in the de-duplicating shuffle.
+    """
+    from gigloom.functions.body import decode_body
+
+    rows = t["commands"].where(F.col("action").isin(*actions))
+    return decode_body(rows, fields).drop("body").distinct()
+
+
 def distinct_bids(t: Tables) -> DataFrame:
     """Bids with each repeated delivery (same bid_id, identical row) kept once."""
     return t["bids"].distinct()
@@ -43,7 +56,7 @@ def users_by_id(t: Tables) -> DataFrame:
 
 def users_by_email(t: Tables) -> DataFrame:
     """Registration emails matched to existing accounts by lower-cased address (no trimming)."""
-    regs = decode_body(distinct_commands(t).where(F.col("action") == "register"), ["email"])
+    regs = decoded_commands(t, ["register"], ["email"])
     regs = regs.where(kind("email") == "string").select("seq", text("email").alias("email"))
     users = t["users"].select("user_id", F.lower("email").alias("email_key"))
     return regs.join(users, F.lower(regs["email"]) == users["email_key"]).select("seq", "email", "user_id")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gigloom.functions.text import server_trim
-from gigloom.operators.lookups import distinct_commands
 from gigloom.schemas import (
     CASE_INSENSITIVE_KEYS,
     ENUMS,
@@ -80,12 +79,14 @@ def check_required(t: Tables) -> DataFrame:
     The body is parsed once into a map of field to value, and the action's
     required-field list is scanned with one higher-order ``filter``, so the
     expression stays the same size however many actions and fields there are.
+    Repeated deliveries give identical report rows, so the small report is
+    de-duplicated instead of the raw log.
     """
     body = F.try_variant_get(F.try_parse_json("body"), "$", "map<string,variant>")
     required = F.create_map(*[x for a, fs in REQUIRED_FIELDS.items() for x in (F.lit(a), F.array(*[F.lit(f) for f in fs]))])
-    cmds = distinct_commands(t).where(F.col("action").isin(*REQUIRED_FIELDS)).select(
+    cmds = t["commands"].where(F.col("action").isin(*REQUIRED_FIELDS)).select(
         "seq", body.alias("fields"), F.element_at(required, F.col("action")).alias("required")
-    ).where(F.col("fields").isNotNull())
+    )
 
     def fails(name):
         value = F.try_element_at(F.col("fields"), name)
@@ -97,12 +98,12 @@ def check_required(t: Tables) -> DataFrame:
             | ((kind == "STRING") & (server_trim(F.variant_get(value, "$", "string")) == ""))
         )
 
-    first = F.try_element_at(F.filter("required", fails), F.lit(1))
+    first = F.when(F.col("fields").isNotNull(), F.try_element_at(F.filter("required", fails), F.lit(1)))
     out = cmds.select("seq", first.alias("column_name")).where(F.col("column_name").isNotNull())
     return out.select(
         F.lit("commands").alias("table_name"), F.col("seq").cast("string").alias("row_key"),
         F.lit("missing_field").alias("rule"), "column_name",
-    )
+    ).distinct()
 
 
 def check_domains(t: Tables, form_rules: bool = True) -> DataFrame:

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gigloom.functions.body import decode_body, whole
+from gigloom.functions.body import whole
 from gigloom.operators.changes import expected_settlement, settle
-from gigloom.operators.lookups import distinct_commands
+from gigloom.operators.lookups import decoded_commands
 from gigloom.schemas import SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -17,7 +17,7 @@ Tables = Mapping[str, DataFrame]
 
 def accepted_after(t: Tables) -> DataFrame:
     """A stand-in after-version of bids: every bid named by an acceptance request becomes Accepted."""
-    named = decode_body(distinct_commands(t).where(F.col("action") == "accept_bid"), ["bid_id"]).where("is_object")
+    named = decoded_commands(t, ["accept_bid"], ["bid_id"]).where("is_object")
     named = named.select(whole("bid_id").alias("bid_id")).where(F.col("bid_id").isNotNull()).distinct()
     return t["bids"].join(named.withColumn("named", F.lit(True)), "bid_id", "left").select(
         *[F.when(F.col("named"), F.lit("Accepted")).otherwise(F.col(c)).alias(c) if c == "status" else F.col(c)

@@ -61,11 +61,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once to a new folder under the shared output root and continue from the files.
 
-    Used where several outputs derive from one expensive intermediate result,
-    so each output does not recompute it and a lost executor re-reads files
-    instead of replaying the whole lineage.
+    Used where several outputs derive from one expensive intermediate result:
+    each output reads the written copy instead of recomputing it, and a lost
+    executor re-reads files instead of replaying the whole lineage.  (An RDD
+    checkpoint would compute the data twice unless it were also cached.)
     """
-    output_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(output_root(spark), "stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
