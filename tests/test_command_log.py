@@ -61,3 +61,51 @@ def test_stream_in_pieces_equals_batch_and_restarts(spark, small):
     final = latest_tables(spark, root, work)
     assert final["users"].count() == tables["users"].count()
     assert final["skills"].count() == tables["skills"].count()
+
+
+def test_new_accounts_count_only_after_registration(spark):
+    from tests.fixtures import command, golden_tables
+
+    # Made-up requests for the test: account 5 bids before and after it is registered.
+    bid = '{"gig_id": 1, "proposed_price": 12, "message": "hello"}'
+    cmds = [
+        command(1, "create_bid", 5, bid),
+        command(2, "register", None, '{"name": "Eve Fox", "email": "eve@uni.example", "department": "Art", "batch": "2025"}'),
+        command(3, "create_bid", 5, bid),
+        command(4, "Create_Bid", 5, bid),
+    ]
+    t = golden_tables(spark, {"commands": cmds})
+    outcomes, tables = apply_log(t, t["commands"])
+    assert sorted((r.seq, r.action, r.outcome) for r in outcomes.collect()) == [
+        (1, "create_bid", "unknown_actor"), (2, "register", "applied"),
+        (3, "create_bid", "applied"), (4, "Create_Bid", "unknown_action"),
+    ]
+    assert tables["users"].where("user_id = 5").count() == 1
+    assert tables["bids"].where("freelancer_id = 5").count() == 1
+
+
+def test_stream_rejects_repeated_and_late_commands(spark):
+    from tests.fixtures import command, golden_rows
+
+    work = tempfile.mkdtemp(prefix="cmdlate-")
+    rows = golden_rows()
+    from gigloom.schemas import SCHEMAS
+
+    for name in ("users", "skills", "user_skills", "gigs", "gig_skill_required", "bids", "transactions", "reviews", "disputes"):
+        spark.createDataFrame(rows[name], SCHEMAS[name]).write.parquet(os.path.join(work, f"{name}.parquet"))
+    target = os.path.join(work, "commands.parquet")
+    os.makedirs(target)
+    root = os.path.join(work, "state")
+    first = [command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}')]
+    second = [command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}'),
+              command(7, "dispute", 1, '{"gig_id": 2, "reason": "older"}'),
+              command(11, "dispute", 1, '{"gig_id": 1, "reason": "new"}')]
+    for i, batch in enumerate([first, second]):
+        staging = os.path.join(work, "staging", str(i))
+        spark.createDataFrame(batch, SCHEMAS["commands"]).coalesce(1).write.parquet(staging)
+        part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
+        os.rename(os.path.join(staging, part), os.path.join(target, f"part-{i}.parquet"))
+        out = run_command_stream(spark, work, root, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [(7, "dispute", "late"), (10, "dispute", "applied"), (10, "dispute", "duplicate"), (11, "dispute", "applied")]
+    assert latest_tables(spark, root, work)["disputes"].count() == 2
