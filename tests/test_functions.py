@@ -87,3 +87,15 @@ def test_first_per_key_handles_null_keys(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), ("a", 3), ("a", 4), ("b", 5)], "k string, seq long")
     got = {r.seq: r.win for r in first_per_key(df, ["k"], "seq", "win").collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
+
+
+def test_sql_rating_function_matches_operator(spark, small):
+    from gigloom.functions.sql_functions import register_rating_function
+    from gigloom.operators.metrics import average_rating
+    from gigloom.sources.tables import load_tables
+
+    t = load_tables(spark, small)
+    register_rating_function(spark, t["reviews"])
+    t["users"].createOrReplaceTempView("gigloom_users")
+    got = {r.user_id: r.r for r in spark.sql("SELECT user_id, average_rating_of(user_id) AS r FROM gigloom_users").collect()}
+    assert got == {r.user_id: r.average_rating for r in average_rating(t).collect()}
