@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gigloom.operators import changes
 from gigloom.plans.runs import PARTITIONING, with_status_partition
-from gigloom.schemas import MARKET_TABLES
+from gigloom.schemas import ACTIONS, MARKET_TABLES
 from gigloom.session import checkpointed, new_run_dir
 from gigloom.sources.commands import classify_commands
 from gigloom.sources.tables import Tables, load_tables, read_table, write_tables
@@ -50,8 +50,13 @@ def apply_log(t: Tables, commands: DataFrame) -> tuple[DataFrame, dict[str, Data
     written files rather than a growing plan.
     """
     verdicts = classify_commands(commands)
-    unknown = verdicts.where(F.col("reason") == "unknown_action").select("seq", "action", F.col("reason").alias("outcome"))
-    current = Tables(t.spark, t.folder, {**dict(t), "commands": verdicts.where(F.col("reason").isNull() | (F.col("reason") == "malformed")).select("seq", "ts", "action", "actor_id", "body")})
+    known_action = F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False))
+    # Requests of no known action are settled here, with the ingest verdict as their outcome.
+    # Classified once and written, so the steps below do not each re-read and re-classify the raw log.
+    verdicts = checkpointed(verdicts.select("seq", "ts", "action", "actor_id", "body", "reason"))
+    unknown = verdicts.where(~known_action).select("seq", "action", F.col("reason").alias("outcome"))
+    known = verdicts.where(known_action).select("seq", "ts", "action", "actor_id", "body")
+    current = Tables(t.spark, t.folder, {**dict(t), "commands": known})
     results = [unknown]
     for step, job in STEPS:
         if step == "register":

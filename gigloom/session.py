@@ -74,4 +74,4 @@ def checkpointed(df):
     spark = df.sparkSession
     path = os.path.join(output_root(spark), "stages", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
