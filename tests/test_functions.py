@@ -53,6 +53,7 @@ def test_initials(spark):
 
 
 def test_email_form(spark):
+    # Made-up addresses for the test.
     good = ["a@b.co", "first.last+tag@mail.uni.example", "x_y%z@a-b.example"]
     bad = ["a@@b.co", "ab.co", " a@b.co", "a@b.c", ".a@b.co", "a.@b.co", "a..b@c.co", "é@b.co", "a@-b.co", "a@b.co\n", "a" * 65 + "@b.co"]
     df = spark.createDataFrame([(e,) for e in good + bad], "e string")
