@@ -488,8 +488,10 @@ def settle(t: Tables, firings: DataFrame, amounts: DataFrame) -> tuple[DataFrame
     return touched, ledger
 
 
-def _status_events(t: Tables, updates: DataFrame, accepts: DataFrame | None = None) -> DataFrame:
-    """Per gig, the ordered status targets of accepted bids and authorized updates, with the status before each."""
+def _status_events(t: Tables, updates: DataFrame, accepts: DataFrame | None = None,
+                   disputes: DataFrame | None = None) -> DataFrame:
+    """Per gig, the ordered status targets of accepted bids, raised disputes and authorized updates,
+    with the status before each."""
     events = updates.select(
         F.col("target_gig").alias("gig_id"), "seq", F.col("new_status").alias("target"), F.lit("update").alias("kind")
     )
@@ -497,6 +499,10 @@ def _status_events(t: Tables, updates: DataFrame, accepts: DataFrame | None = No
         events = events.unionByName(accepts.select(
             F.col("bid_gig").alias("gig_id"), "seq", F.lit("In Progress").alias("target"), F.lit("accept").alias("kind")
         ))
+    if disputes is not None:
+        events = events.unionByName(disputes.select(
+            "gig_id", "seq", F.lit("Disputed").alias("target"), F.lit("dispute").alias("kind")
+        ))
     stored = t["gigs"].select("gig_id", F.col("status").alias("stored_status"))
     events = previous_in_group(events, "gig_id", "seq", "target", "prev_target")
     return events.join(stored, "gig_id", "left").withColumn("before", F.coalesce("prev_target", "stored_status"))
@@ -672,7 +678,7 @@ def resolution_rejects(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- interleaved acceptances and status changes
 
-def accept_and_settle(t: Tables) -> Result:
+def accept_and_settle(t: Tables, with_disputes: bool = False) -> Result:
     """Apply acceptance and status requests together, in seq order.
 
     Acceptances depend only on the stored bids and gigs, so they are judged
@@ -682,8 +688,11 @@ def accept_and_settle(t: Tables) -> Result:
     so the status before each request is a lag over both kinds of events.
     A settlement pays the highest Accepted price at the moment the gig
     enters Completed: the stored Accepted prices and those accepted earlier.
+    With ``with_disputes``, dispute requests join the same timeline: each
+    applied one moves its gig to Disputed at its seq (so a later Disputed
+    update is ``no_change``) and adds an Open dispute.
     Returns one outcome row per command (seq, action, outcome, gig_id,
-    settled) and the new bids, gigs and transactions.
+    settled) and the new bids, gigs and transactions (and disputes).
     """
     accepts = checkpointed(_accepts(t))
     applied_accepts = accepts.where(F.col("reason").isNull())
@@ -704,7 +713,12 @@ def accept_and_settle(t: Tables) -> Result:
         ("forbidden", ~participant),
     )
     cmds = cmds.withColumn("reason", reason)
-    events = _status_events(t, cmds.where(F.col("reason").isNull()), applied_accepts)
+    raised = dispute_tables = None
+    if with_disputes:
+        raised, dispute_tables = raise_disputes(t)
+        raised = checkpointed(raised.join(t["commands"].select("seq", "ts").distinct(), "seq"))
+    applied_raised = raised.where(F.col("outcome") == "applied") if raised is not None else None
+    events = _status_events(t, cmds.where(F.col("reason").isNull()), applied_accepts, applied_raised)
     cmds = checkpointed(_finish_statuses(cmds, events))
 
     # Highest Accepted price before each firing: stored winners, then a running maximum over acceptances.
@@ -728,13 +742,20 @@ def accept_and_settle(t: Tables) -> Result:
     statuses = events.join(
         cmds.where(F.col("reason").isNull()).select(F.col("target_gig").alias("gig_id"), "seq", F.lit(True).alias("ok")),
         ["gig_id", "seq"], "left",
-    ).where((F.col("kind") == "accept") | F.col("ok"))
-    stamped = statuses.join(
-        accepts.select("seq", "ts").unionByName(cmds.select("seq", "ts")), "seq"
-    ).select("gig_id", "seq", "ts", "target")
+    ).where((F.col("kind") != "update") | F.col("ok"))
+    times = accepts.select("seq", "ts").unionByName(cmds.select("seq", "ts"))
+    if raised is not None:
+        times = times.unionByName(raised.select("seq", "ts"))
+    stamped = statuses.join(times, "seq").select("gig_id", "seq", "ts", "target")
     new_gigs = _new_gigs_after_status(t, stamped)
 
     outcomes = accepts.select(
         "seq", "action", outcome_of(), F.col("known_gig").alias("gig_id"), F.lit(None).cast("boolean").alias("settled")
     ).unionByName(cmds.select("seq", "action", outcome_of(), F.col("target_gig").alias("gig_id"), "settled"))
-    return outcomes, {"bids": after_accepts["bids"], "gigs": new_gigs, "transactions": ledger}
+    tables = {"bids": after_accepts["bids"], "gigs": new_gigs, "transactions": ledger}
+    if raised is not None:
+        outcomes = outcomes.unionByName(raised.select(
+            "seq", F.lit("dispute").alias("action"), "outcome", "gig_id", F.lit(None).cast("boolean").alias("settled")
+        ))
+        tables["disputes"] = dispute_tables["disputes"]
+    return outcomes, tables

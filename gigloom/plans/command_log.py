@@ -1,11 +1,12 @@
 """Applying a whole mixed request log to all tables, in batch or from a stream.
 
 The log is applied action by action, in this order: registrations, gig
-creations, gig edits, new bids, acceptances together with status changes,
+creations, gig edits, new bids, acceptances together with status changes and
 disputes, reviews, resolutions, bid withdrawals and gig deletions.  Each step
-is exact for its own commands (as if applied one at a time in seq order) and
-acceptances and status changes are interleaved exactly; accounts registered
-by the log only count for commands after their registration.  Across other
+is exact for its own commands (as if applied one at a time in seq order);
+acceptances, status changes and disputes share one exact status timeline;
+accounts registered by the log only count for commands after their
+registration.  Across other
 kinds of action the step order decides (see the README).
 """
 
@@ -28,8 +29,7 @@ STEPS = (
     ("create_gig", changes.create_gigs),
     ("edit_gig", changes.edit_gigs),
     ("create_bid", changes.create_bids),
-    ("accept_bid,update_status", changes.accept_and_settle),
-    ("dispute", changes.raise_disputes),
+    ("accept_bid,update_status,dispute", lambda t: changes.accept_and_settle(t, with_disputes=True)),
     ("review", changes.add_reviews),
     ("resolve_dispute", None),
     ("delete_bid", changes.withdraw_bids),

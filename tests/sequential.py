@@ -509,16 +509,38 @@ def resolve_disputes(db):
     return sorted(changed.values()), rejects
 
 
-def accept_and_settle(db):
-    """Acceptances and status requests applied together in seq order."""
+def dispute(m, c, b):
+    gid = whole(b.get("gig_id", ABSENT)) if b is not None else None
+    if b is None:
+        return "malformed", gid
+    if not m.actor_ok(c):
+        return "unknown_actor", gid
+    if first_missing(b, "dispute"):
+        return "missing_field", gid
+    if gid is None:
+        return "invalid_value", gid
+    if gid not in m.gigs:
+        return "unknown_reference", gid
+    m.gigs[gid]["status"] = "Disputed"
+    return None, gid
+
+
+def accept_and_settle(db, with_disputes=False):
+    """Acceptances and status requests (and disputes) applied together in seq order."""
     m = Market(db)
-    cmds = sorted(distinct_commands(db, "accept_bid") + distinct_commands(db, "update_status"), key=lambda c: c["seq"])
+    cmds = distinct_commands(db, "accept_bid") + distinct_commands(db, "update_status")
+    if with_disputes:
+        cmds += distinct_commands(db, "dispute")
+    cmds = sorted(cmds, key=lambda c: c["seq"])
     out, ledger = [], []
     for c in cmds:
         b = body_of(c["body"])
         if c["action"] == "accept_bid":
             r, bid, gid, rej = accept(m, c, b)
             out.append((c["seq"], "accept_bid", r or "applied", gid, None))
+        elif c["action"] == "dispute":
+            r, gid = dispute(m, c, b)
+            out.append((c["seq"], "dispute", r or "applied", gid, None))
         else:
             r, gid, settled = update_status(m, c, b, ledger)
             out.append((c["seq"], "update_status", r or "applied", gid, settled))

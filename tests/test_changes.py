@@ -48,11 +48,11 @@ def test_status_updates_leave_ledger_consistent(spark, small):
     assert gigs == {g: (x["status"], x["submitted_at"], x["completed_at"]) for g, x in market.gigs.items()}
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_accept_and_settle_equals_one_at_a_time(spark, data_dir, scale):
+@pytest.mark.parametrize("scale,disputes", [("sf0.001", False), ("odd", False), ("sf0.001", True), ("odd", True)])
+def test_accept_and_settle_equals_one_at_a_time(spark, data_dir, scale, disputes):
     folder = f"{data_dir}/{scale}"
-    out, tables = changes.accept_and_settle(load_tables(spark, folder))
-    want, market = S.accept_and_settle(S.load(folder))
+    out, tables = changes.accept_and_settle(load_tables(spark, folder), with_disputes=disputes)
+    want, market = S.accept_and_settle(S.load(folder), with_disputes=disputes)
     ok, msg = same_rows(spark_rows(out), want)
     assert ok, msg
     ledger = {r["gig_id"]: (r["amount"], r["completed_at"]) for r in tables["transactions"].collect()}
