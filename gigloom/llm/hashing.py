@@ -66,12 +66,17 @@ def slabs(offsets: np.ndarray, limit: int = SLAB_BYTES):
         first = last
 
 
-def running_hash(data: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(codes[data] * _power("up", len(data) + 1)[:len(data)], dtype=np.uint64, out=total[1:])
+def running_sum(codes: np.ndarray) -> np.ndarray:
+    """The running sum behind ``span_hashes``, over 64-bit codes of any items."""
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power("up", len(codes) + 1)[:len(codes)], dtype=np.uint64, out=total[1:])
     return total
 
 
+def running_hash(data: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    return running_sum(codes[data])
+
+
 def span_hashes(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix((running[ends] - running[starts]) * _power("down", len(running))[starts])
 
