@@ -2,7 +2,7 @@
 
 Only texts that share three quarters of their shingles with others can have a
 partner; one exchange of packed shingle keys finds them.  Any two partners also
-share one of their first shared shingles, which divides these texts into groups.
+share one of their rarest shared shingles, which divides these texts into groups.
 Within a group, partners are found by T-occurrence search: the short inverted lists
 of a text's shingles are merged, and only texts whose count can still reach the
 needed overlap are probed in the long lists, which are kept as bit maps.
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ SHINGLE_WORDS = 5
 GROUP_TEXTS = 1000
 BUCKET_KEYS = 1 << 21
 _IS_WORD = ~np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
-_TEXTS = "digest binary, first_id long, n_shingles long, shared binary, firsts array<long>"
+_TEXTS = "digest binary, first_id long, n_shingles long, shared array<long>, n_first int"
 
 
 def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -132,22 +133,26 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
         rows = []
         for k in range(len(block)):
             row = {"digest": block.digests[k].tobytes(), "first_id": int(block.ids[k]), "n_shingles": int(sizes[k]),
-                   "shared": None, "firsts": None}
+                   "shared": None, "n_first": None}
             least_overlap = needed(int(sizes[k]), percent)
             if sizes[k] and common[k] >= least_overlap:
                 own = slice(ends[k] - sizes[k], ends[k])
                 kept = keys[own][shared[own]]
-                row |= {"shared": kept.tobytes(), "firsts": kept[:common[k] - least_overlap + 1].view(np.int64)}
+                row |= {"shared": kept.view(np.int64), "n_first": int(common[k]) - least_overlap + 1}
             rows.append(row)
         return pa.Table.from_pylist(rows, pa.schema([
-            ("digest", pa.binary()), ("first_id", pa.int64()), ("n_shingles", pa.int64()), ("shared", pa.binary()),
-            ("firsts", pa.list_(pa.int64()))]))
+            ("digest", pa.binary()), ("first_id", pa.int64()), ("n_shingles", pa.int64()), ("shared", pa.list_(pa.int64())),
+            ("n_first", pa.int32())]))
 
     replies = answers(per_block(pieces, send, KEY_SCHEMA), 4, 0)
     texts = written(per_answered_block(pieces, replies, select, _TEXTS).withColumn("node", F.xxhash64("digest")), "shingled-texts")
 
     able = texts.where("shared IS NOT NULL")
-    lists = able.select("node", F.explode("firsts").alias("token"))
+    # Rare shingles first: a passage that many texts share should not tie their groups together.
+    tokens = able.select("node", "n_first", F.explode("shared").alias("token"))
+    lists = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("n")), "token").groupBy("node", "n_first").agg(
+        F.sort_array(F.collect_list(F.struct("n", "token"))).alias("tokens"))
+    lists = lists.select("node", F.explode(F.slice("tokens", F.lit(1), F.col("n_first"))["token"]).alias("token"))
     heads = lists.groupBy("token").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
     coarse = connected_components(lists.join(heads, "token").where("node != head").select("node", "head").distinct())
     coarse = written(coarse, "coarse-groups")
@@ -166,7 +171,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
 
     def link(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_numpy()
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("shared").to_pylist()]
+        shared = table.column("shared").combine_chunks()
+        ends = np.cumsum(pc.list_value_length(shared).to_numpy(zero_copy_only=False))
+        sets = np.split(shared.flatten().to_numpy(zero_copy_only=False).view(np.uint64), ends[:-1])
         label = nodes[partner_groups(table.column("n_shingles").to_numpy(), sets, percent)]
         return pa.table({"node": nodes[label != nodes], "label": label[label != nodes]})
 
