@@ -38,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the strings of 50 bytes or more that earlier ones hold."""
     remains = substring_dedup.remaining_texts(docs, 50, whole_characters=True).select(
-        "digest", "first_id", F.size("removed").alias("_runs"), F.decode("kept", F.lit("UTF-8")).alias("_kept"))
+        "digest", "first_id", F.size("removed").alias("_runs"), F.col("kept").cast("string").alias("_kept"))
     rows = substring_dedup.spread_to_documents(docs, remains)
     whole = F.col("later_copy") & (F.octet_length("text") >= 50)
     text = F.when(whole, F.lit("")).when(F.col("_runs") > 0, F.col("_kept")).otherwise(F.col("text"))
