@@ -29,8 +29,12 @@ def decimal_value(kind: Column, text: Column) -> Column:
 
 
 def money(kind: Column, text: Column) -> Column:
-    """decimal(10,2) rounded half up to cents; NULL when not numeric or too large."""
-    return F.round(decimal_value(kind, text), 2).try_cast("decimal(10,2)")
+    """decimal(10,2) rounded half up to cents; NULL when not numeric or too large.
+
+    Rounds once: digits beyond the 28th decimal are cut off, which cannot change the cents.
+    """
+    t = F.regexp_replace(_numeric_text(kind, text), r"^([+-]?[0-9]*\.[0-9]{28})[0-9]+$", "$1")
+    return F.round(F.when(t.rlike(DECIMAL_RE), t.try_cast("decimal(38,28)")), 2).try_cast("decimal(10,2)")
 
 
 def half_up_ratio(numerator: Column, denominator: Column, scale: int = 1) -> Column:
@@ -43,5 +47,5 @@ def half_up_ratio(numerator: Column, denominator: Column, scale: int = 1) -> Col
     n = denominator.cast("long")
     a = F.lit(2 * scale) * numerator.cast("long") + n
     b = F.lit(2) * n
-    q = ((a - F.pmod(a, b)) / b).cast("long")
+    q = F.call_function("div", a - F.pmod(a, b), b)
     return F.when(denominator > 0, q).otherwise(F.lit(0).cast("long"))

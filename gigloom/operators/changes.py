@@ -144,7 +144,7 @@ def register_users(t: Tables) -> Result:
     email_ok = (kind("email") == "string") & is_well_formed_email(text("email"))
     reason = first_reason(
         *base_reasons("register", check_actor=False),
-        ("invalid_value", ~email_ok | whole("batch").isNull()),
+        ("invalid_value", ~email_ok | whole("batch").try_cast("int").isNull()),
         ("duplicate", F.col("email_taken")),
     )
     cmds = _race(cmds.withColumn("reason", reason), ["email_key"], "duplicate")
@@ -158,7 +158,7 @@ def register_users(t: Tables) -> Result:
     )
     added = cmds.where(applied).select(
         F.col("reserved_id").alias("user_id"), text("name").alias("name"), text("email").alias("email"),
-        text("department").alias("department"), whole("batch").cast("int").alias("batch"),
+        text("department").alias("department"), whole("batch").try_cast("int").alias("batch"),
         F.lit("student").alias("role_flag"), colour.alias("avatar_color"), F.col("ts").alias("created_at"),
     )
     return outcomes, {"users": t["users"].unionByName(added)}

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gigloom.functions import numbers
 from gigloom.functions.dates import parse_deadline
 from gigloom.functions.numbers import half_up_ratio
 from gigloom.functions.ordering import first_per_key, previous_in_group, rank_by, running_max_before
@@ -100,3 +101,12 @@ def test_sql_rating_function_matches_operator(spark, small):
     t["users"].createOrReplaceTempView("gigloom_users")
     got = {r.user_id: r.r for r in spark.sql("SELECT user_id, average_rating_of(user_id) AS r FROM gigloom_users").collect()}
     assert got == {r.user_id: r.average_rating for r in average_rating(t).collect()}
+
+
+def test_money_rounds_once(spark):
+    # Made-up amounts just below and at half a cent.
+    texts = {"12.34499999999999": "12.34", "12.345": "12.35", "12.3449999999999999999999999999999999": "12.34",
+             "-0.005": "-0.01", "99999999.994": "99999999.99", "99999999.995": None, "1e3": "1000.00", "x": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", numbers.money(F.lit("string"), F.col("t")).cast("string").alias("m")).collect()
+    assert {r.t: r.m for r in rows} == texts
