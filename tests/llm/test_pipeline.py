@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_stages_keep_columns_and_clean_documents(spark, data_dir, table):
     folder = os.path.join(data_dir, table)
