@@ -88,10 +88,6 @@ def base_reasons(action: str, check_actor: bool = True) -> list[tuple[str, Colum
     return checks
 
 
-def with_outcome(df: DataFrame, reason: Column, name: str = "reason") -> DataFrame:
-    return df.withColumn(name, reason)
-
-
 def outcome_of(reason_col: str = "reason") -> Column:
     return F.coalesce(F.col(reason_col), F.lit("applied")).alias("outcome")
 
@@ -120,7 +116,7 @@ def _stamp(df: DataFrame, flag: str, reason_col: str, reason: str) -> DataFrame:
     )
 
 
-def _race(df: DataFrame, keys: list[str], reason: str) -> DataFrame:
+def first_wins(df: DataFrame, keys: list[str], reason: str) -> DataFrame:
     """Among rows still without a reason, the lowest seq per key is applied; the rest get ``reason``.
 
     The input is checkpointed first: it is read three times below (open rows,
@@ -147,7 +143,7 @@ def register_users(t: Tables) -> Result:
         ("invalid_value", ~email_ok | whole("batch").try_cast("int").isNull()),
         ("duplicate", F.col("email_taken")),
     )
-    cmds = _race(cmds.withColumn("reason", reason), ["email_key"], "duplicate")
+    cmds = first_wins(cmds.withColumn("reason", reason), ["email_key"], "duplicate")
     cmds = checkpointed(reserve_ids(t, "register", cmds, t["users"], "user_id", "reserved_id"))
     applied = F.col("reason").isNull()
     colour = F.element_at(F.array(*[F.lit(c) for c in AVATAR_COLOURS]), (F.pmod(F.col("reserved_id"), F.lit(5)) + 1).cast("int"))
@@ -196,7 +192,7 @@ def create_gigs(t: Tables) -> Result:
     cmds = cmds.withColumn("reason", reason)
     with_id = cmds.where(F.col("new_id_value").isNotNull())
     without = cmds.where(F.col("new_id_value").isNull()).withColumn("__k", F.lit(None).cast("long"))
-    with_id = _race(with_id.withColumn("__k", F.col("new_id_value")), ["__k"], "duplicate")
+    with_id = first_wins(with_id.withColumn("__k", F.col("new_id_value")), ["__k"], "duplicate")
     cmds = with_id.unionByName(without).drop("__k")
     auto = assign_ids(t).withColumnRenamed("gig_id", "auto_id")
     cmds = checkpointed(cmds.join(auto, "seq", "left").withColumn("new_gig_id", F.coalesce("new_id_value", "auto_id")))
@@ -222,20 +218,36 @@ def create_gigs(t: Tables) -> Result:
     }
 
 
-def _gig_owner_rule(t: Tables, cmds: DataFrame, gig_col: str) -> DataFrame:
-    gigs = t["gigs"].select(F.col("gig_id").alias(gig_col), F.col("client_id").alias("gig_client"), F.col("status").alias("gig_status"))
-    return cmds.join(gigs, gig_col, "left").withColumn(
+def with_target_gig(t: Tables, cmds: DataFrame) -> DataFrame:
+    """Add the client and status of the gig a command names; both NULL if there is no such gig at its seq.
+
+    A log that also creates and deletes gigs gives their spans of existence as ``gig_spans``.
+    """
+    if "gig_spans" not in t.keys():
+        return cmds.join(t["gigs"].select(
+            F.col("gig_id").alias("target_gig"), F.col("client_id").alias("gig_client"), F.col("status").alias("gig_status"),
+        ), "target_gig", "left")
+    spans = t["gig_spans"].select(
+        F.col("gig_id").alias("target_gig"), F.col("client_id").alias("__client"), F.col("status").alias("__status"), "born", "gone")
+    there = F.col("seq").between(F.col("born") + 1, F.col("gone") - 1)
+    return cmds.join(spans, "target_gig", "left").withColumns({
+        "gig_client": F.when(there, F.col("__client")), "gig_status": F.when(there, F.col("__status")),
+    }).drop("__client", "__status", "born", "gone")
+
+
+def _gig_owner_rule(t: Tables, cmds: DataFrame) -> DataFrame:
+    return with_target_gig(t, cmds).withColumn(
         "owner_ok", F.col("gig_client").isNotNull() & ((F.col("actor_id") == F.col("gig_client")) | F.col("actor_admin"))
     )
 
 
-def _edits(t: Tables) -> DataFrame:
+def judged_edits(t: Tables) -> DataFrame:
     cmds = staged(t, "edit_gig", ("skills",))
     skills_present = ~kind("skills").isin("absent", "null")
     cmds = cmds.withColumn("skills_present", F.coalesce(skills_present, F.lit(False)))
     cmds = _skill_checks(t, cmds, F.col("skills_present"))
     cmds = cmds.withColumn("target_gig", whole("gig_id"))
-    cmds = _gig_owner_rule(t, cmds, "target_gig")
+    cmds = _gig_owner_rule(t, cmds)
     deadline = F.when(kind("deadline") == "string", parse_deadline(text("deadline")))
     reason = first_reason(
         *base_reasons("edit_gig"),
@@ -259,7 +271,11 @@ def replacement_skills(edits: DataFrame) -> DataFrame:
 
 def edit_gigs(t: Tables) -> Result:
     """Owners or admins overwrite title, description, budget and deadline; the last applied edit wins."""
-    edits = checkpointed(_edits(t))
+    return apply_edits(t, checkpointed(judged_edits(t)))
+
+
+def apply_edits(t: Tables, edits: DataFrame) -> Result:
+    """Outcomes of judged edits, and the gigs and required skills after them."""
     outcomes = edits.select("seq", outcome_of(), F.col("target_gig").alias("gig_id"))
     applied = edits.where(F.col("reason").isNull())
     last = applied.groupBy(F.col("target_gig").alias("gig_id")).agg(F.max_by(F.struct(
@@ -283,20 +299,25 @@ def apply_skill_replacement(required: DataFrame, replaced: DataFrame) -> DataFra
 
 
 def replace_gig_skills(t: Tables) -> Result:
-    replaced = replacement_skills(_edits(t))
+    replaced = replacement_skills(checkpointed(judged_edits(t)))
     return replaced, {"gig_skill_required": apply_skill_replacement(t["gig_skill_required"], replaced)}
 
 
-def delete_gigs(t: Tables) -> Result:
-    """Owners or admins remove gigs with their skills, bids, transaction, reviews and disputes."""
+def judged_deletions(t: Tables) -> DataFrame:
+    """Deletion requests with their reason; the first valid one of a gig is applied."""
     cmds = staged(t, "delete_gig").withColumn("target_gig", whole("gig_id"))
-    cmds = _gig_owner_rule(t, cmds, "target_gig")
+    cmds = _gig_owner_rule(t, cmds)
     reason = first_reason(
         *base_reasons("delete_gig"),
         ("invalid_value", F.col("target_gig").isNull()),
         ("forbidden", ~F.col("owner_ok")),
     )
-    cmds = checkpointed(_race(cmds.withColumn("reason", reason), ["target_gig"], "forbidden"))
+    return first_wins(cmds.withColumn("reason", reason), ["target_gig"], "forbidden")
+
+
+def delete_gigs(t: Tables) -> Result:
+    """Owners or admins remove gigs with their skills, bids, transaction, reviews and disputes."""
+    cmds = checkpointed(judged_deletions(t))
     gone = cmds.where(F.col("reason").isNull()).select(F.col("target_gig").alias("gig_id")).distinct()
     dependents = {
         "skill_rows": t["gig_skill_required"].distinct(),
@@ -338,16 +359,20 @@ def create_bids(t: Tables) -> Result:
         ("gig_unavailable", F.col("gig_client").isNull() | (F.col("gig_status") != "Open") | (F.col("gig_client") == F.col("actor_id"))),
         ("duplicate", F.col("bid_exists")),
     )
-    cmds = _race(cmds.withColumn("reason", reason), ["target_gig", "actor_id"], "duplicate")
+    cmds = first_wins(cmds.withColumn("reason", reason), ["target_gig", "actor_id"], "duplicate")
     cmds = checkpointed(reserve_ids(t, "create_bid", cmds, t["bids"], "bid_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("bid_id"))
-    added = cmds.where(applied).select(
+    return outcomes, {"bids": t["bids"].unionByName(added_bids(cmds.where(applied)))}
+
+
+def added_bids(applied: DataFrame) -> DataFrame:
+    """The rows that applied bid requests add."""
+    return applied.select(
         F.col("reserved_id").alias("bid_id"), F.col("target_gig").alias("gig_id"), F.col("actor_id").alias("freelancer_id"),
         money_of("proposed_price").alias("proposed_price"), text("message").alias("message"),
         F.lit("Pending").alias("status"), F.col("ts").alias("submitted_at"),
     )
-    return outcomes, {"bids": t["bids"].unionByName(added)}
 
 
 def _bid_target(t: Tables, action: str) -> DataFrame:
@@ -369,7 +394,7 @@ def withdraw_bids(t: Tables) -> Result:
         ("invalid_value", F.col("target_bid").isNull()),
         ("forbidden", ~owner),
     )
-    cmds = checkpointed(_race(cmds.withColumn("reason", reason), ["target_bid"], "forbidden"))
+    cmds = checkpointed(first_wins(cmds.withColumn("reason", reason), ["target_bid"], "forbidden"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select(
         "seq", outcome_of(), F.col("target_bid").alias("bid_id"),
@@ -488,7 +513,7 @@ def settle(t: Tables, firings: DataFrame, amounts: DataFrame) -> tuple[DataFrame
     return touched, ledger
 
 
-def _status_events(t: Tables, updates: DataFrame, accepts: DataFrame | None = None,
+def status_events(t: Tables, updates: DataFrame, accepts: DataFrame | None = None,
                    disputes: DataFrame | None = None) -> DataFrame:
     """Per gig, the ordered status targets of accepted bids, raised disputes and authorized updates,
     with the status before each."""
@@ -522,7 +547,7 @@ def _updates(t: Tables, participants: DataFrame) -> DataFrame:
     return cmds.withColumn("reason", reason)
 
 
-def _finish_statuses(cmds: DataFrame, events: DataFrame) -> DataFrame:
+def finish_statuses(cmds: DataFrame, events: DataFrame) -> DataFrame:
     """Refuse a Disputed update on a gig already Disputed, and flag updates that enter Completed."""
     upd = events.where(F.col("kind") == "update").select(
         F.col("gig_id").alias("target_gig"), "seq", "before"
@@ -535,7 +560,7 @@ def _finish_statuses(cmds: DataFrame, events: DataFrame) -> DataFrame:
     return cmds
 
 
-def _new_gigs_after_status(t: Tables, applied_events: DataFrame) -> DataFrame:
+def gigs_after_statuses(t: Tables, applied_events: DataFrame) -> DataFrame:
     """Gigs with the last applied target and the latest Submitted and Completed stamps."""
     last = applied_events.groupBy("gig_id").agg(
         F.max_by("target", "seq").alias("new_status"),
@@ -562,13 +587,13 @@ def update_statuses(t: Tables) -> Result:
     """Participants set Submitted, Completed or Disputed; entering Completed settles the gig."""
     cmds = _updates(t, gig_participants(t))
     candidates = cmds.where(F.col("reason").isNull())
-    events = _status_events(t, candidates)
-    cmds = checkpointed(_finish_statuses(cmds, events))
+    events = status_events(t, candidates)
+    cmds = checkpointed(finish_statuses(cmds, events))
     outcomes = cmds.select("seq", outcome_of(), F.col("target_gig").alias("gig_id"), "settled")
     applied = cmds.where(F.col("reason").isNull()).select(
         F.col("target_gig").alias("gig_id"), "seq", "ts", F.col("new_status").alias("target")
     )
-    new_gigs = _new_gigs_after_status(t, applied)
+    new_gigs = gigs_after_statuses(t, applied)
     firings = cmds.where(F.col("settled")).select(F.col("target_gig").alias("gig_id"), F.col("seq").alias("order"), F.col("ts").alias("at"))
     amounts = firings.join(expected_settlement(t), "gig_id").select("gig_id", "order", F.col("expected_amount").alias("amount"))
     _, ledger = settle(t, firings, amounts)
@@ -593,27 +618,29 @@ def add_reviews(t: Tables) -> Result:
         ("unknown_reference", F.col("reviewee_known").isNull()),
         ("duplicate", F.col("review_exists")),
     )
-    cmds = _race(cmds.withColumn("reason", reason), ["target_gig", "actor_id", "reviewee"], "duplicate")
+    cmds = first_wins(cmds.withColumn("reason", reason), ["target_gig", "actor_id", "reviewee"], "duplicate")
     cmds = checkpointed(reserve_ids(t, "review", cmds, t["reviews"], "review_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("review_id"))
-    added = cmds.where(applied).select(
+    return outcomes, {"reviews": t["reviews"].unionByName(added_reviews(cmds.where(applied)))}
+
+
+def added_reviews(applied: DataFrame) -> DataFrame:
+    """The rows that applied review requests add."""
+    return applied.select(
         F.col("reserved_id").alias("review_id"), F.col("target_gig").alias("gig_id"), F.col("actor_id").alias("reviewer_id"),
         F.col("reviewee").alias("reviewee_id"), F.col("stars").cast("int").alias("rating"), text("comment").alias("comment"),
         F.col("ts").alias("created_at"),
     )
-    return outcomes, {"reviews": t["reviews"].unionByName(added)}
 
 
 def raise_disputes(t: Tables) -> Result:
     """Add Open disputes and set their gigs to Disputed, whatever their state."""
-    cmds = staged(t, "dispute").withColumn("target_gig", whole("gig_id"))
-    gigs = t["gigs"].select(F.col("gig_id").alias("target_gig"), F.lit(True).alias("gig_known"))
-    cmds = cmds.join(gigs, "target_gig", "left")
+    cmds = with_target_gig(t, staged(t, "dispute").withColumn("target_gig", whole("gig_id")))
     reason = first_reason(
         *base_reasons("dispute"),
         ("invalid_value", F.col("target_gig").isNull()),
-        ("unknown_reference", F.col("gig_known").isNull()),
+        ("unknown_reference", F.col("gig_client").isNull()),
     )
     cmds = checkpointed(reserve_ids(t, "dispute", cmds.withColumn("reason", reason), t["disputes"], "dispute_id", "reserved_id"))
     applied = F.col("reason").isNull()
@@ -639,7 +666,11 @@ def resolve_disputes(t: Tables) -> Result:
     Returns (changed disputes, tables) and leaves the per-command verdicts to
     ``resolution_rejects``.
     """
-    cmds = checkpointed(_resolutions(t))
+    return apply_resolutions(t, checkpointed(judged_resolutions(t)))
+
+
+def apply_resolutions(t: Tables, cmds: DataFrame) -> Result:
+    """The disputes that judged resolutions change, and all disputes after them."""
     applied = cmds.where(F.col("reason").isNull())
     last = applied.groupBy(F.col("target").alias("dispute_id")).agg(F.max_by(F.struct(
         F.col("seq").alias("last_seq"), text("resolution").alias("resolution"),
@@ -660,10 +691,15 @@ def resolve_disputes(t: Tables) -> Result:
     return changed, {"disputes": disputes.select(*cols)}
 
 
-def _resolutions(t: Tables) -> DataFrame:
+def judged_resolutions(t: Tables) -> DataFrame:
     cmds = staged(t, "resolve_dispute").withColumn("target", whole("dispute_id"))
     known = t["disputes"].select(F.col("dispute_id").alias("target")).distinct().withColumn("known", F.lit(True))
     cmds = cmds.join(known, "target", "left")
+    if "dispute_spans" in t.keys():
+        # Disputes of the same log exist from their own request on, and until their gig is deleted.
+        spans = t["dispute_spans"].select(F.col("dispute_id").alias("target"), "born", "gone")
+        cmds = cmds.join(spans, "target", "left").withColumn(
+            "known", F.when(F.col("seq").between(F.col("born") + 1, F.col("gone") - 1), F.col("known"))).drop("born", "gone")
     reason = first_reason(
         *base_reasons("resolve_dispute"),
         ("invalid_value", F.col("target").isNull()),
@@ -673,7 +709,7 @@ def _resolutions(t: Tables) -> DataFrame:
 
 
 def resolution_rejects(t: Tables) -> DataFrame:
-    return _resolutions(t).where(F.col("reason").isNotNull()).select("seq", "action", "reason")
+    return judged_resolutions(t).where(F.col("reason").isNotNull()).select("seq", "action", "reason")
 
 
 # ---------------------------------------------------------------- interleaved acceptances and status changes
@@ -718,8 +754,8 @@ def accept_and_settle(t: Tables, with_disputes: bool = False) -> Result:
         raised, dispute_tables = raise_disputes(t)
         raised = checkpointed(raised.join(t["commands"].select("seq", "ts").distinct(), "seq"))
     applied_raised = raised.where(F.col("outcome") == "applied") if raised is not None else None
-    events = _status_events(t, cmds.where(F.col("reason").isNull()), applied_accepts, applied_raised)
-    cmds = checkpointed(_finish_statuses(cmds, events))
+    events = status_events(t, cmds.where(F.col("reason").isNull()), applied_accepts, applied_raised)
+    cmds = checkpointed(finish_statuses(cmds, events))
 
     # Highest Accepted price before each firing: stored winners, then a running maximum over acceptances.
     firing = cmds.where(F.col("settled")).select(F.col("target_gig").alias("gig_id"), "seq", "ts")
@@ -747,7 +783,7 @@ def accept_and_settle(t: Tables, with_disputes: bool = False) -> Result:
     if raised is not None:
         times = times.unionByName(raised.select("seq", "ts"))
     stamped = statuses.join(times, "seq").select("gig_id", "seq", "ts", "target")
-    new_gigs = _new_gigs_after_status(t, stamped)
+    new_gigs = gigs_after_statuses(t, stamped)
 
     outcomes = accepts.select(
         "seq", "action", outcome_of(), F.col("known_gig").alias("gig_id"), F.lit(None).cast("boolean").alias("settled")

@@ -1,13 +1,7 @@
-"""Applying a whole mixed request log to all tables, in batch or from a stream.
+"""Applying a whole mixed request log to all tables, as one change job.
 
-The log is applied action by action, in this order: registrations, gig
-creations, gig edits, new bids, acceptances together with status changes and
-disputes, reviews, resolutions, bid withdrawals and gig deletions.  Each step
-is exact for its own commands (as if applied one at a time in seq order);
-acceptances, status changes and disputes share one exact status timeline;
-accounts registered by the log only count for commands after their
-registration.  Across other
-kinds of action the step order decides (see the README).
+Every request takes effect in ``seq`` order (see ``gigloom.operators.mixed_log``);
+requests of no known action are settled here and change nothing.
 """
 
 from __future__ import annotations
@@ -17,68 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigloom.operators import changes
+from gigloom.operators.mixed_log import apply_in_order
 from gigloom.plans.runs import PARTITIONING, with_status_partition
-from gigloom.schemas import ACTIONS, MARKET_TABLES
+from gigloom.schemas import ACTIONS
 from gigloom.session import checkpointed, new_run_dir
 from gigloom.sources.commands import classify_commands
 from gigloom.sources.tables import Tables, load_tables, read_table, write_tables
 
-STEPS = (
-    ("register", changes.register_users),
-    ("create_gig", changes.create_gigs),
-    ("edit_gig", changes.edit_gigs),
-    ("create_bid", changes.create_bids),
-    ("accept_bid,update_status,dispute", lambda t: changes.accept_and_settle(t, with_disputes=True)),
-    ("review", changes.add_reviews),
-    ("resolve_dispute", None),
-    ("delete_bid", changes.withdraw_bids),
-    ("delete_gig", changes.delete_gigs),
-)
-
-
-def _outcomes(step: str, out: DataFrame) -> DataFrame:
-    if "action" in out.columns:
-        return out.select("seq", "action", "outcome")
-    return out.select("seq", F.lit(step).alias("action"), "outcome")
-
 
 def apply_log(t: Tables, commands: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Apply ``commands`` to the tables ``t``; returns (outcome per seq, new tables).
-
-    Each step's changed tables are checkpointed, so the next step starts from
-    written files rather than a growing plan.
-    """
-    verdicts = classify_commands(commands)
+    """Apply ``commands`` to the tables ``t``; returns (outcome per seq, new tables)."""
+    # Classified once and written, so the steps do not each read and classify the raw log again.
+    verdicts = checkpointed(classify_commands(commands).select("seq", "ts", "action", "actor_id", "body", "reason"))
     known_action = F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False))
-    # Requests of no known action are settled here, with the ingest verdict as their outcome.
-    # Classified once and written, so the steps below do not each re-read and re-classify the raw log.
-    verdicts = checkpointed(verdicts.select("seq", "ts", "action", "actor_id", "body", "reason"))
     unknown = verdicts.where(~known_action).select("seq", "action", F.col("reason").alias("outcome"))
     known = verdicts.where(known_action).select("seq", "ts", "action", "actor_id", "body")
-    current = Tables(t.spark, t.folder, {**dict(t), "commands": known})
-    results = [unknown]
-    for step, job in STEPS:
-        if step == "register":
-            out, changed = job(current)
-            out = checkpointed(out)
-            since = out.where(F.col("outcome") == "applied").select("user_id", F.col("seq").alias("since_seq"))
-            changed["user_since"] = since
-        elif step == "resolve_dispute":
-            _, changed = changes.resolve_disputes(current)
-            rejected = changes.resolution_rejects(current).select("seq", "action", F.col("reason").alias("outcome"))
-            applied = current["commands"].where(F.col("action") == "resolve_dispute").select("seq", "action").join(
-                rejected.select("seq"), "seq", "left_anti").withColumn("outcome", F.lit("applied"))
-            out = rejected.unionByName(applied)
-        else:
-            out, changed = job(current)
-        results.append(_outcomes(step, out))
-        frozen = {name: checkpointed(df) for name, df in changed.items()}
-        current = current.replace(**frozen)
-    outcomes = results[0]
-    for r in results[1:]:
-        outcomes = outcomes.unionByName(r)
-    return outcomes, {name: current[name] for name in MARKET_TABLES}
+    outcomes, tables = apply_in_order(Tables(t.spark, t.folder, {**dict(t), "commands": known}))
+    return unknown.unionByName(outcomes), tables
 
 
 def apply_command_log(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:

@@ -545,3 +545,118 @@ def accept_and_settle(db, with_disputes=False):
             r, gid, settled = update_status(m, c, b, ledger)
             out.append((c["seq"], "update_status", r or "applied", gid, settled))
     return out, m
+
+
+def apply_log(db):
+    """All requests of the log, one at a time in seq order; returns (outcomes, the market after them)."""
+    m = Market(db)
+    seen = {}
+    for c in db["commands"]:
+        seen.setdefault(c["seq"], c)
+    of = {a: [c for c in distinct_commands(db, a)] for a in REQUIRED}
+    rank = {c["seq"]: i for cmds in of.values() for i, c in enumerate(cmds, 1)}
+    made_gigs = {s: (gid, r) for s, r, gid, _ in create_gigs({**db, "users": [*db["users"], *(
+        {"user_id": u, "role_flag": "student"} for _, r, u, _ in register(db) if r == "applied")]})}
+    joined = {s: (r, uid) for s, r, uid, _ in register(db)}
+    top = {"create_bid": max(m.bids, default=0), "review": max((r["review_id"] for r in db["reviews"]), default=0),
+           "dispute": max((d["dispute_id"] for d in db["disputes"]), default=0)}
+    skills = {}
+    for r in db["gig_skill_required"]:
+        skills.setdefault(r["gig_id"], set()).add(r["skill_id"])
+    m.skills, m.reviews = skills, {r["review_id"]: (r["gig_id"], r["reviewer_id"], r["reviewee_id"]) for r in db["reviews"]}
+    m.disputes = {d["dispute_id"]: dict(d) for d in db["disputes"]}
+    out = []
+    for seq in sorted(seen):
+        c = seen[seq]
+        a = c["action"]
+        if a not in REQUIRED:
+            continue
+        b = body_of(c["body"])
+
+        def field(name):
+            return whole(b.get(name, ABSENT))
+        if a == "register":
+            r, uid = joined[seq]
+            if r == "applied":
+                m.users[uid] = {"user_id": uid, "role_flag": "student"}
+        elif b is None:
+            r = "malformed"
+        elif not m.actor_ok(c):
+            r = "unknown_actor"
+        elif first_missing(b, a):
+            r = "missing_field"
+        elif a == "create_gig":
+            gid, r = made_gigs[seq]
+            if r == "applied":
+                m.gigs[gid] = {"gig_id": gid, "client_id": c["actor_id"], "status": "Open", "budget": money(b["budget"]),
+                               "title": b["title"], "submitted_at": None, "completed_at": None}
+                m.skills[gid] = {x for x in b["skills"] if x > 0}
+        elif a in ("edit_gig", "delete_gig"):
+            gid, r = field("gig_id"), "applied"
+            ids = b.get("skills") if a == "edit_gig" else None
+            if gid is None or a == "edit_gig" and (
+                    money(b["budget"]) is None or deadline(b["deadline"]) is None or ids is not None and skills_list(ids) is None):
+                r = "invalid_value"
+            elif gid not in m.gigs or not (c["actor_id"] == m.gigs[gid]["client_id"] or m.is_admin(c["actor_id"])):
+                r = "forbidden"
+            elif a == "edit_gig":
+                r = (_skill_verdict(m, ids)[0] if ids is not None else None) or "applied"
+                if r == "applied":
+                    m.gigs[gid] |= {"budget": money(b["budget"]), "title": b["title"]}
+                    if ids is not None:
+                        m.skills[gid] = {x for x in ids if x > 0}
+            else:
+                del m.gigs[gid]
+                m.skills.pop(gid, None)
+                m.transactions.pop(gid, None)
+                m.bids = {k: x for k, x in m.bids.items() if x["gig_id"] != gid}
+                m.reviews = {k: x for k, x in m.reviews.items() if x[0] != gid}
+                m.disputes = {k: x for k, x in m.disputes.items() if x["gig_id"] != gid}
+        elif a == "create_bid":
+            gid, r = field("gig_id"), "applied"
+            g = m.gigs.get(gid)
+            if gid is None or money(b["proposed_price"]) is None:
+                r = "invalid_value"
+            elif g is None or g["status"] != "Open" or g["client_id"] == c["actor_id"]:
+                r = "gig_unavailable"
+            elif any(x["gig_id"] == gid and x["freelancer_id"] == c["actor_id"] for x in m.bids.values()):
+                r = "duplicate"
+            else:
+                bid = top[a] + rank[seq]
+                m.bids[bid] = {"bid_id": bid, "gig_id": gid, "freelancer_id": c["actor_id"], "status": "Pending",
+                               "proposed_price": money(b["proposed_price"])}
+        elif a == "delete_bid":
+            bid, r = field("bid_id"), "applied"
+            if bid is None:
+                r = "invalid_value"
+            elif bid not in m.bids or not (c["actor_id"] == m.bids[bid]["freelancer_id"] or m.is_admin(c["actor_id"])):
+                r = "forbidden"
+            else:
+                del m.bids[bid]
+        elif a == "accept_bid":
+            r = accept(m, c, b)[0] or "applied"
+        elif a == "update_status":
+            r = update_status(m, c, b, [])[0] or "applied"
+        elif a == "dispute":
+            r = dispute(m, c, b)[0] or "applied"
+            if r == "applied":
+                m.disputes[top[a] + rank[seq]] = {"gig_id": field("gig_id"), "status": "Open"}
+        elif a == "review":
+            key, r = (field("gig_id"), c["actor_id"], field("reviewee_id")), "applied"
+            if None in key or field("rating") is None or not 1 <= field("rating") <= 5:
+                r = "invalid_value"
+            elif key[0] not in m.gigs or m.gigs[key[0]]["status"] != "Completed":
+                r = "gig_not_completed"
+            elif key[2] not in m.users:
+                r = "unknown_reference"
+            elif key in m.reviews.values():
+                r = "duplicate"
+            else:
+                m.reviews[top[a] + rank[seq]] = key
+        else:
+            did = field("dispute_id")
+            r = "invalid_value" if did is None else "applied" if did in m.disputes else "unknown_reference"
+            if r == "applied":
+                m.disputes[did] |= {"status": "Resolved", "resolved_by": c["actor_id"]}
+        out.append((seq, a, r))
+    return out, m

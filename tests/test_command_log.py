@@ -1,23 +1,52 @@
-"""The mixed-log job: every command gets one outcome, single-action logs equal their own job, stream equals batch."""
+"""The mixed-log job equals applying its requests one at a time; single-action logs equal their own job."""
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from gigloom.operators import changes
 from gigloom.plans.command_log import apply_log
 from gigloom.sources.tables import load_tables, read_table
 from gigloom.streaming.command_log import latest_tables, run_command_stream
+from tests import sequential as S
 from tests.compare import same_rows, spark_rows
 
 
-def test_every_command_gets_one_outcome(spark, small):
-    t = load_tables(spark, small)
-    outcomes, _ = apply_log(t, read_table(spark, small, "commands"))
-    seqs = read_table(spark, small, "commands").select("seq").distinct().count()
-    assert outcomes.count() == seqs
-    assert outcomes.select("seq").distinct().count() == seqs
+def command_rows(spark, folder, log):
+    """One of the two request logs of a folder, in the columns of the first."""
+    rows = spark.read.parquet(os.path.join(folder, f"{log}.parquet"))
+    return rows.select("seq", "ts", "action", "actor_id", "body")
+
+
+@pytest.mark.parametrize("scale,log", [("sf0.001", "commands"), ("odd", "commands"), ("sf0.001", "command_feed"), ("odd", "command_feed")])
+def test_mixed_log_equals_one_at_a_time(spark, data_dir, scale, log):
+    folder = f"{data_dir}/{scale}"
+    commands = command_rows(spark, folder, log)
+    outcomes, tables = apply_log(load_tables(spark, folder), commands)
+    db = S.load(folder)
+    db["commands"] = [r.asDict() for r in commands.collect()]
+    want, market = S.apply_log(db)
+    ok, msg = same_rows(spark_rows(outcomes.where(F.col("action").isin(*S.REQUIRED))), want)
+    assert ok, msg
+    assert outcomes.count() == commands.select("seq").distinct().count()
+
+    def held(name, key, *columns):
+        return {r[key]: tuple(r[c] for c in columns) for r in tables[name].collect()}
+
+    def kept(rows, *columns):
+        return {k: tuple(r[c] for c in columns) for k, r in rows.items()}
+    gig = ("client_id", "title", "status", "budget", "submitted_at", "completed_at")
+    assert held("gigs", "gig_id", *gig) == kept(market.gigs, *gig)
+    bid = ("gig_id", "freelancer_id", "status", "proposed_price")
+    assert held("bids", "bid_id", *bid) == kept(market.bids, *bid)
+    assert held("transactions", "gig_id", "amount", "completed_at") == kept(market.transactions, "amount", "completed_at")
+    assert held("reviews", "review_id", "gig_id", "reviewer_id", "reviewee_id") == market.reviews
+    assert held("disputes", "dispute_id", "gig_id", "status") == kept(market.disputes, "gig_id", "status")
+    assert set(held("users", "user_id")) == set(market.users)
+    links = {(r.gig_id, r.skill_id) for r in tables["gig_skill_required"].collect()}
+    assert links == {(g, s) for g, ids in market.skills.items() for s in ids}
 
 
 def test_single_action_log_equals_its_own_job(spark, small):
