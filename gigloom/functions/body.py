@@ -35,8 +35,11 @@ def decode_body(df: DataFrame, fields: Iterable[str], body: str = "body") -> Dat
     """Add ``is_object`` and the kind and text of each field of the JSON body.
 
     The body is parsed once; each field's type name is computed once in its own
-    projection and the kind is derived from it in the next one.
+    projection and the kind is derived from it in the next one.  Of a key given
+    twice the last value counts, as in common JSON readers; Spark takes this from
+    a session setting, which is switched on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = list(fields)
     v = F.col(_VARIANT)
     out = df.withColumn(_VARIANT, F.expr(f"try_parse_json({body})"))

@@ -95,13 +95,13 @@ def test_stream_in_pieces_equals_batch_and_restarts(spark, small):
 def test_new_accounts_count_only_after_registration(spark):
     from tests.fixtures import command, golden_tables
 
-    # Made-up requests for the test: account 5 bids before and after it is registered.
+    # Made-up requests for the test: account 6 bids before and after it is registered.
     bid = '{"gig_id": 1, "proposed_price": 12, "message": "hello"}'
     cmds = [
-        command(1, "create_bid", 5, bid),
+        command(1, "create_bid", 6, bid),
         command(2, "register", None, '{"name": "Eve Fox", "email": "eve@uni.example", "department": "Art", "batch": "2025"}'),
-        command(3, "create_bid", 5, bid),
-        command(4, "Create_Bid", 5, bid),
+        command(3, "create_bid", 6, bid),
+        command(4, "Create_Bid", 6, bid),
     ]
     t = golden_tables(spark, {"commands": cmds})
     outcomes, tables = apply_log(t, t["commands"])
@@ -109,8 +109,8 @@ def test_new_accounts_count_only_after_registration(spark):
         (1, "create_bid", "unknown_actor"), (2, "register", "applied"),
         (3, "create_bid", "applied"), (4, "Create_Bid", "unknown_action"),
     ]
-    assert tables["users"].where("user_id = 5").count() == 1
-    assert tables["bids"].where("freelancer_id = 5").count() == 1
+    assert tables["users"].where("user_id = 6").count() == 1
+    assert tables["bids"].where("freelancer_id = 6").count() == 1
 
 
 def test_stream_rejects_repeated_and_late_commands(spark):
