@@ -15,8 +15,11 @@ from tests.compare import same_rows, spark_rows
 
 
 def command_rows(spark, folder, log):
-    """One of the two request logs of a folder, in the columns of the first."""
+    """One of the two request logs of a folder; of deliveries that differ under one seq, the first to arrive."""
     rows = spark.read.parquet(os.path.join(folder, f"{log}.parquet"))
+    if "arrival_no" in rows.columns:
+        first = rows.groupBy("seq").agg(F.min("arrival_no").alias("arrival_no"))
+        rows = rows.join(first, ["seq", "arrival_no"])
     return rows.select("seq", "ts", "action", "actor_id", "body")
 
 
