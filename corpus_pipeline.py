@@ -25,14 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; texts without words all stay.
 
-    Of rows that repeat this id, one with its text stays.
+    Of rows of the group that repeat this id, one stays.
     """
-    groups = ngram_join.near_duplicate_groups(docs).withColumnsRenamed({"group_id": "_group", "n_shingles": "_shingles"})
+    groups = ngram_join.near_duplicate_groups(docs).withColumnsRenamed(
+        {"group_id": "_group", "group_key": "_key", "n_shingles": "_shingles"})
     first = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)) == F.col("_group")
     rows = substring_dedup.spread_to_documents(docs, groups)
     alone = rows.where("_group IS NULL").select(docs.columns)
-    # At most one id per group is left, so no key here has many different rows.
-    return alone.unionByName(rows.where(first).dropDuplicates(["_group"]).select(docs.columns))
+    # Null and repeated ids do not tell groups apart, their keys do.
+    return alone.unionByName(rows.where(first).dropDuplicates(["_key"]).select(docs.columns))
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -104,12 +104,14 @@ def partner_groups(sizes: np.ndarray, sets: list[np.ndarray], percent: int) -> n
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per distinct text: ``digest``, ``first_id`` (its smallest id), ``n_shingles`` and ``group_id``.
+    """Per distinct text: ``digest``, ``first_id`` (its smallest id), ``n_shingles``, ``group_id`` and ``group_key``.
 
     ``group_id`` is the smallest id reachable by links between texts with a
     similarity of ``percent`` or more; it is null for texts without words, which
     link with nothing.  Words are split at white space, A-Z count as lower case.
-    Null texts count as empty, null ids as the largest integer.
+    Null texts count as empty, null ids as the largest integer.  Groups whose
+    smallest ids are null or repeated share a ``group_id``; ``group_key`` tells
+    them apart.
     """
     n_blocks = count_blocks(docs, text_column)
     bits = max(0, int(np.ceil(np.log2(n_blocks * BLOCK_BYTES / 6 / BUCKET_KEYS))))
@@ -182,10 +184,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, id_column: str = "
     groups = connected_components(links)
     ids = written(groups.join(texts.select("node", "first_id"), "node"), "near-duplicates")
     firsts = ids.groupBy("component").agg(F.min("first_id").alias("least"))
-    found = ids.join(firsts, "component").select("node", "least")
+    found = ids.join(firsts, "component").select("node", "component", "least")
     return texts.select("digest", "first_id", "n_shingles", "node").join(found, "node", "left").select(
         "digest", "first_id", "n_shingles",
-        F.when(F.col("n_shingles") > 0, F.coalesce("least", "first_id")).alias("group_id"))
+        F.when(F.col("n_shingles") > 0, F.coalesce("least", "first_id")).alias("group_id"),
+        F.coalesce("component", "node").alias("group_key"))
 
 
 def near_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,16 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir, table):
     assert pieces.select("doc_id").distinct().count() == docs.selectExpr("coalesce(doc_id, 9223372036854775807)").distinct().count()
 
 
+def test_one_document_of_each_group_stays_under_null_and_repeated_ids(spark, small):
+    # Made-up texts: five unrelated ones under null ids, five under one repeated id, each with a near copy.
+    texts = [" ".join(f"{name}{k}" for k in range(40)) for name in "abcdefghij"]
+    rows = [(None if k < 5 else 7, text + end) for k, text in enumerate(texts) for end in ("", " more")]
+    docs = spark.createDataFrame(rows + [(None, texts[0]), (3, texts[1]), (None, ""), (None, "")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small).collect()
+    assert sorted(r.text.removesuffix(" more") for r in kept) == ["", "", *texts]
+    assert [r.doc_id for r in kept if r.text.startswith("b0")] == [3]
+
+
 def test_empty_documents(spark, small, tmp_path):
     docs = spark.read.parquet(f"{small}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
