@@ -1,10 +1,9 @@
 """Removal of sentence runs that stand elsewhere before.
 
-From every sentence on, and up to every sentence, the shortest run of at least two
-sentences and 20 words is hashed.  Runs join across the whole corpus by their hash;
-the first one, by document id and place, stays, and the sentences of all others go.
-Every repeated passage of two sentences and 20 words or more is thus covered from
-end to end, however long it is and wherever it stands.
+Every two consecutive sentences of a text are hashed as a run.  Runs join across the
+whole corpus by their hash; the first one, by document id and place, stays, and the
+sentences of all others go.  Every repeated passage of two sentences or more is thus
+covered from end to end, however long it is and wherever it stands.
 """
 
 from __future__ import annotations
@@ -18,14 +17,13 @@ from gigloom.llm.hashing import (
     LOWER_CODES, owners, running_hash, running_sum, slabs, span_hashes, text_bytes, word_spans,
 )
 
-MIN_SENTENCES = 2
-MIN_WORDS = 20
+RUN_SENTENCES = 2
 _IS_WORD = ~np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _RUNS = "id long, digest long, start int, stop int, hash long"
 
 
-def sentence_runs(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, ...]:
+def sentence_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text number, first byte, end byte and hash of each run; bytes count from the text's start.
 
     A sentence ends after a word that ends in a full stop, exclamation or question
@@ -44,13 +42,9 @@ def sentence_runs(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WO
     # Sentence k holds the words edges[k] to edges[k + 1].
     edges = np.r_[0, np.flatnonzero(last) + 1]
     owner = owners(firsts)[edges[:-1]]
-    n = len(edges) - 1
-    each = np.arange(n)
-    stop = np.maximum(each + MIN_SENTENCES, np.searchsorted(edges, edges[:-1] + min_words))
-    start = np.minimum(each + 1 - MIN_SENTENCES, np.searchsorted(edges, edges[1:] - min_words, side="right") - 1)
-    runs = np.unique(np.r_[np.stack([each, stop], 1)[stop <= n], np.stack([start, each + 1], 1)[start >= 0]], axis=0)
-    runs = runs[owner[runs[:, 0]] == owner[runs[:, 1] - 1]]
-    first, last = runs.T
+    first = np.arange(len(owner) + 1 - RUN_SENTENCES)
+    first = first[owner[first] == owner[first + RUN_SENTENCES - 1]]
+    last = first + RUN_SENTENCES
     hashes = span_hashes(running_sum(words), edges[first], edges[last])
     base = offsets[owner[first]]
     # A run reaches up to the next sentence of its text.
@@ -77,7 +71,7 @@ def remove_repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_c
     """Per row: ``id``, the remaining ``text``, ``n_bytes`` before, ``n_removed`` and ``n_spans`` (gaps left).
 
     Rows with the same id and text count as one document.  A null id counts as
-    the largest integer; null, empty and very short texts stay as they are.
+    the largest integer; null and empty texts and those of one sentence stay as they are.
     """
     largest = F.lit((1 << 63) - 1)
     rows = docs.select(F.coalesce(F.col(id_column).cast("long"), largest).alias("id"),

@@ -20,12 +20,9 @@ def brute_force(rows):
         own = sentences(text)
         for i in range(len(own)):
             for j in range(i + 2, len(own) + 1):
-                size = lambda a, b: sum(map(len, own[a:b]))
-                enough = lambda a, b: b - a >= 2 and size(a, b) >= 20
-                if enough(i, j) and not (enough(i + 1, j) and enough(i, j - 1)):
-                    key = tuple(w for s in own[i:j] for w in s)
-                    runs.append((key, doc, i, j))
-                    first[key] = min((doc, i), first.get(key, (doc, i)))
+                key = tuple(w for s in own[i:j] for w in s)
+                runs.append((key, doc, i, j))
+                first[key] = min((doc, i), first.get(key, (doc, i)))
     gone = {}
     for key, doc, i, j in runs:
         if (doc, i) > first[key]:
@@ -52,6 +49,14 @@ def test_equals_brute_force(spark):
     assert [r.text for r in got if r.id == 61] == [None]
 
 
+def test_short_repeated_runs_go(spark):
+    # Made-up texts that share two short sentences.
+    docs = spark.createDataFrame([(1, "All rights reserved. Print this page."), (2, "News of today. All rights reserved. Print this page.")],
+                                 "doc_id long, text string")
+    got = {r.id: r.text.strip() for r in sentence_spans.remove_repeated_sentences(docs).collect()}
+    assert got == {1: "All rights reserved. Print this page.", 2: "News of today."}
+
+
 def test_same_row_twice_and_empty_table(spark):
     text = "one two three four five six seven eight nine ten. " * 3
     docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
