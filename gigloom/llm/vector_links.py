@@ -29,6 +29,7 @@ CODES = 64
 REACH = 3.0
 CHUNK = 1024
 _INDEX = "node long, n long, vector binary, list int, visits array<int>, codes binary, error double"
+_LINKS = "node long, label long, found long"
 
 
 def _lloyd(points: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
@@ -80,37 +81,17 @@ class Quantiser:
         return np.sqrt(sum(_squared(rest[:, p], b)[:, codes[:, k]] for k, (p, b) in enumerate(zip(self.parts, self.books))))
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id",
-                 vector_column: str = "embedding") -> DataFrame:
-    """Per row: ``id``, ``n_links`` (other rows with at least this cosine) and ``component_id``, the smallest id reachable.
-
-    Equal vectors are compared once.  Vectors that are null, zero, hold null or
-    non-finite numbers, or differ in length from most others link with nothing.
-    A null id counts as the largest integer.
-    """
-    spark = vectors.sparkSession
-    largest = F.lit((1 << 63) - 1)
-    # Adding zero turns a negative zero into a positive one.
-    plain = F.transform(F.col(vector_column).cast("array<double>"), lambda v: v + F.lit(0.0))
-    rows = vectors.select(F.coalesce(F.col(id_column).cast("long"), largest).alias("id"), plain.alias("vector"))
-    finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    rows = rows.withColumn("node", F.when(finite & F.exists("vector", lambda v: v != 0), F.xxhash64("vector")))
-    sizes = rows.where("node IS NOT NULL").groupBy(F.size("vector").alias("size")).count().orderBy(
-        F.desc("count"), "size").limit(1).collect()
-    size = sizes[0]["size"] if sizes else 0
-    rows = rows.withColumn("node", F.when(F.size("vector") == size, F.col("node")))
-    classes = written(rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("id").alias("least")), "distinct-vectors")
+def _links_of_length(classes: DataFrame, size: int, total: int, cosine: float) -> DataFrame:
+    """``node``, ``label`` (a node linked with it) and ``found`` (rows it links with) among ``total`` vectors of ``size`` numbers."""
+    spark = classes.sparkSession
     sample = classes.orderBy("node").limit(SAMPLE_VECTORS).select("vector").toArrow().column(0).combine_chunks()
-    if not len(sample):
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
 
     def unit(column) -> np.ndarray:
         x = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
         x = x / np.abs(x).max(axis=1)[:, None]
         return x / np.sqrt((x * x).sum(axis=1))[:, None]
 
-    quantiser = spark.sparkContext.broadcast(Quantiser.fit(unit(sample), classes.count()))
+    quantiser = spark.sparkContext.broadcast(Quantiser.fit(unit(sample), total))
     distance = float(np.sqrt(2 - 2 * cosine))
 
     def index(batches):
@@ -163,10 +144,36 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec
         return pa.table({"node": both[useful], "label": label[useful], "found": found[useful]})
 
     keys = ["list", "i", "j"]
-    links = written(inside.groupBy(*keys).cogroup(outside.groupBy(*keys)).applyInArrow(
+    return written(inside.groupBy(*keys).cogroup(outside.groupBy(*keys)).applyInArrow(
         lambda key, a, b: compare(key, a, b) if a.num_rows and b.num_rows else
         pa.table({k: pa.array([], pa.int64()) for k in ("node", "label", "found")}),
-        "node long, label long, found long"), "vector-links")
+        _LINKS), "vector-links")
+
+
+def link_vectors(vectors: DataFrame, cosine: float = 0.95, id_column: str = "vec_id",
+                 vector_column: str = "embedding") -> DataFrame:
+    """Per row: ``id``, ``n_links`` (other rows with at least this cosine) and ``component_id``, the smallest id reachable.
+
+    Equal vectors are compared once, and only vectors of one length with each other.
+    Vectors that are null, zero, or hold null or non-finite numbers link with nothing.
+    A null id counts as the largest integer.
+    """
+    largest = F.lit((1 << 63) - 1)
+    # Adding zero turns a negative zero into a positive one.
+    plain = F.transform(F.col(vector_column).cast("array<double>"), lambda v: v + F.lit(0.0))
+    rows = vectors.select(F.coalesce(F.col(id_column).cast("long"), largest).alias("id"), plain.alias("vector"))
+    finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    rows = rows.withColumn("node", F.when(finite & F.exists("vector", lambda v: v != 0), F.xxhash64("vector")))
+    classes = written(rows.where("node IS NOT NULL").groupBy("node").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("n"), F.min("id").alias("least")), "distinct-vectors")
+    sizes = classes.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("total")).orderBy("size").collect()
+    if not sizes:
+        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
+    # A vector without others of its length has nothing to be compared with.
+    links = vectors.sparkSession.createDataFrame([], _LINKS)
+    for size, total in sizes:
+        if total > 1:
+            links = links.unionByName(_links_of_length(classes.where(F.size("vector") == size), size, total, cosine))
     counts = links.groupBy("node").agg(F.sum("found").alias("found"))
     groups = connected_components(links.select("node", "label")).join(classes.select("node", "least"), "node")
     firsts = groups.groupBy("component").agg(F.min("least").alias("first"))

@@ -38,6 +38,16 @@ def test_equals_brute_force(spark, monkeypatch):
     assert vector_links.link_vectors(vectors.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    # Made-up vectors of two lengths, each with a near copy, and one of a third length.
+    draw = np.random.default_rng(6)
+    rows = [(k, draw.normal(size=8 if k < 30 else 12)) for k in range(50)]
+    rows += [(100 + k, v * 2 + 0.01) for k, v in rows] + [(200, np.ones(3)), (201, np.ones(3))]
+    vectors = spark.createDataFrame([(k, v.tolist()) for k, v in rows], "vec_id long, embedding array<double>")
+    got = {r.id: r.component_id for r in vector_links.link_vectors(vectors, 0.999).collect()}
+    assert got == {k: k % 100 if k < 200 else 200 for k, _ in rows}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 60)] + [(5, 5), (60, 3), (3, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
