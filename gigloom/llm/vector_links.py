@@ -25,7 +25,7 @@ LIST_VECTORS = 256
 MAX_LISTS = 4096
 SUBSPACES = 8
 CODES = 64
-# Lists are visited as far as a partner's offset may reach, in standard deviations of a random direction.
+# Lists are visited as far as a partner's offset may reach, in standard deviations along the line between two centres.
 REACH = 3.0
 CHUNK = 1024
 _INDEX = "node long, n long, vector binary, list int, visits array<int>, codes binary, error double"
@@ -52,6 +52,8 @@ class Quantiser:
     """Centres of the inverted lists and, for each subspace, the codes of what is left."""
 
     centres: np.ndarray
+    # The centres, with each direction scaled by its share in how vectors of one list differ.
+    scaled: np.ndarray
     parts: list[np.ndarray]
     books: list[np.ndarray]
 
@@ -60,15 +62,20 @@ class Quantiser:
         centres = _lloyd(sample, int(np.clip(total // LIST_VECTORS, 1, MAX_LISTS)))
         rest = sample - centres[_squared(sample, centres).argmin(axis=1)]
         parts = np.array_split(np.arange(sample.shape[1]), min(SUBSPACES, sample.shape[1]))
-        return cls(centres, parts, [_lloyd(rest[:, p], CODES) for p in parts])
+        scatter = rest.T @ rest
+        values, axes = np.linalg.eigh(scatter / max(np.trace(scatter), 1e-300))
+        scaled = centres @ (axes * np.sqrt(np.maximum(values, 0)))
+        return cls(centres, scaled, parts, [_lloyd(rest[:, p], CODES) for p in parts])
 
     def index(self, x: np.ndarray, distance: float):
         """List, lists to visit, codes and coding error of each vector."""
         squared = _squared(x, self.centres)
         own = squared.argmin(axis=1)
-        apart = np.sqrt(_squared(self.centres, self.centres))[own]
         gap = squared - squared[np.arange(len(x)), own][:, None]
-        visits = gap <= REACH * 2 * distance * apart / np.sqrt(x.shape[1])
+        # Partners differ as the vectors of a list do, or in any direction: the wider spread counts.
+        spread = np.sqrt(np.maximum(_squared(self.scaled[own], self.scaled),
+                                    _squared(self.centres[own], self.centres) / x.shape[1]))
+        visits = gap <= REACH * 2 * distance * spread
         visits[np.arange(len(x)), own] = True
         rest = x - self.centres[own]
         codes = np.stack([_squared(rest[:, p], b).argmin(axis=1) for p, b in zip(self.parts, self.books)], axis=1)

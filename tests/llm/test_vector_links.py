@@ -48,6 +48,21 @@ def test_vectors_of_every_length_are_linked(spark):
     assert got == {k: k % 100 if k < 200 else 200 for k, _ in rows}
 
 
+def test_partners_are_visited_where_vectors_vary_in_few_directions():
+    # Made-up vectors of 768 numbers that vary in 10 directions only, each with a partner at a cosine of just over 0.95.
+    draw = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
+    x = unit(draw.normal(size=(4000, 10)))
+    aside = draw.normal(size=x.shape)
+    aside = unit(aside - (aside * x).sum(axis=1)[:, None] * x)
+    turned = np.linalg.qr(draw.normal(size=(768, 10)))[0].T
+    x, y = x @ turned, (0.951 * x + np.sqrt(1 - 0.951 ** 2) * aside) @ turned
+    quantiser = vector_links.Quantiser.fit(np.r_[x, y], 32 * vector_links.LIST_VECTORS)
+    (own, visits, *_), (home, back, *_) = (quantiser.index(v, np.sqrt(0.1)) for v in (x, y))
+    each = np.arange(len(x))
+    assert (visits[each, home] | back[each, own]).mean() > 0.98
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 60)] + [(5, 5), (60, 3), (3, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
