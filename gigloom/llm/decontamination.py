@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gigloom.llm.hashing import (
     LOWER_CODES, owners, run_steps, running_hash, slabs, span_hashes, text_bytes, word_spans,
 )
+from gigloom.llm.storage import new_folder
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -157,10 +158,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
                     names=["row", "text", "mask", "items", "n_words", "n_hit"])
         return run
 
+    before = None
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item"), F.lit(n_blocks)) == block).toArrow()
         index = BenchmarkIndex(rows.column("item").to_pylist(), rows.column("text"))
-        found = found.mapInArrow(against(spark.sparkContext.broadcast(index)), schema)
+        sent = spark.sparkContext.broadcast(index)
+        found = found.mapInArrow(against(sent), schema)
+        if block < n_blocks - 1:
+            # Written before the next block is sent, so that no task holds two indexes.
+            made = new_folder(spark, "benchmark-block")
+            found.write.option("compression", "zstd").parquet(made)
+            found = spark.read.schema(schema).parquet(made)
+            sent.destroy()
+            if before:
+                # The new folder holds all of the last one.
+                old = spark._jvm.org.apache.hadoop.fs.Path(before)
+                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            before = made
     return found.select("row", "n_words", "n_hit", "items")
 
 

@@ -48,6 +48,15 @@ def test_equals_brute_force(spark, tmp_path, monkeypatch, block_bytes):
     assert got == brute_force(docs, items)
 
 
+def test_tasks_hold_one_block_of_the_benchmark(spark, monkeypatch):
+    # Made-up items that fill several blocks.
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 100)
+    items = spark.createDataFrame([(str(k), f"item{k} " * 9) for k in range(5)], "item_id string, text string")
+    found = decontamination.find_contamination(spark.createDataFrame([(1, "item3 " * 9)], "doc_id long, text string"), items)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert [r["items"] for r in found.collect()] == [["3"]]
+
+
 def test_real_tables_and_empty_ones(spark, small, odd):
     for folder in (small, odd):
         docs = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
