@@ -6,14 +6,15 @@ that all phrases with one beginning share a path.  The transducers are cut by ra
 of the hashed two-word prefix, and one task unites the cuts of a range, summing
 counts.  Phrases frequent enough are then composed with the counts of their parts.
 
-Words travel as 64-bit hashes of language and letters; their spelling is kept once per
-share of the texts and joined back at the end.
+Words travel as 64-bit hashes of language and letters.  Their spelling and their own
+counts travel beside the transducers, once per share of the texts.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,13 +30,13 @@ _IN_WORD = ~_PIECE_END & ~np.isin(np.arange(256), [*b" \t"])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-SHARE_WORDS = (1 << 21) - 4   # with the two words after it, ids of 21 bits: three fit in 64
+SHARE_WORDS = 4 << 20         # words that one task counts at a time
 RANGE_BYTES = 24 << 20        # text behind one range of prefixes
+_LABEL_BITS = 21              # ids of this length: three fit in 64 bits
 
-_SHARE_SCHEMA = "part int, body binary, code long, word string, lang string, n long"
-_SHARE_ARROW = pa.schema([("part", pa.int32()), ("body", pa.binary()), ("code", pa.int64()), ("word", pa.string()),
-                          ("lang", pa.string()), ("n", pa.int64())])
-_PHRASE_SCHEMA = "c1 long, c2 long, c3 long, a long, longest long"
+_SHARE_SCHEMA = "part int, body binary, words binary"
+_SHARE_ARROW = pa.schema([("part", pa.int32()), ("body", pa.binary()), ("words", pa.binary())])
+_FOUND_SCHEMA = "c1 long, c2 long, c3 long, a long, longest long, word string, lang string"
 
 
 def _prefix_part(first: np.ndarray, second: np.ndarray, part_bits: int) -> np.ndarray:
@@ -78,21 +79,20 @@ class Transducer:
         second[ends] = 0
         third = np.r_[second[1:], np.uint64(0)]
         third[second == 0] = 0
-        b = np.uint64(21)
+        b, low = np.uint64(_LABEL_BITS), np.uint64((1 << _LABEL_BITS) - 1)
         grams = np.sort((ids[:n] << b | second[:n]) << b | third[:n])
         at = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]]) if len(grams) else np.zeros(0, np.int64)
         counts = np.diff(np.r_[at, len(grams)])
         grams = grams[at]
-        whole = (grams >> b) & np.uint64((1 << 21) - 1) != 0
+        whole = (grams >> b) & low != 0
         grams, counts = grams[whole], counts[whole]
         prefix = grams >> b
         at = np.flatnonzero(np.r_[True, prefix[1:] != prefix[:-1]]) if len(grams) else np.zeros(0, np.int64)
-        continued = (grams & np.uint64((1 << 21) - 1)) != 0
+        continued = (grams & low) != 0
         pairs = np.add.reduceat(counts, at) if len(at) else counts
         arcs = np.add.reduceat(continued.astype(np.int64), at) if len(at) else counts
-        prefix = prefix[at].astype(np.int64)
-        last = (grams[continued] & np.uint64((1 << 21) - 1)).astype(np.int64) - 1
-        return cls(vocabulary, (prefix >> 21) - 1, (prefix & ((1 << 21) - 1)) - 1, pairs, arcs, last, counts[continued])
+        first, second, third = ((x & low).astype(np.int64) - 1 for x in (prefix[at] >> b, prefix[at], grams[continued]))
+        return cls(vocabulary, first, second, pairs, arcs, third, counts[continued])
 
     def cuts(self, part_bits: int):
         """Each range of prefixes that occurs, with its part of the transducer as bytes."""
@@ -163,29 +163,43 @@ class _Share:
         self.size += len(codes)
 
     def rows(self, part_bits: int):
+        """For each range of prefixes, cuts of transducers and the words whose code falls into it."""
         if not self.size:
             return
         codes, ends = np.concatenate(self.codes), np.concatenate(self.ends)
-        distinct, at, counts = self._vocabulary(codes)
-        words = pa.concat_arrays([x[1] for x in self.spellings]).take(at)
-        langs = pa.concat_arrays([x[2] for x in self.spellings]).take(at)
-        n = len(distinct)
-        yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.array(distinct.view(np.int64)),
-                                          words, langs, pa.array(counts)], schema=_SHARE_ARROW)
-        for a in range(0, self.size, SHARE_WORDS):
-            n = min(SHARE_WORDS, self.size - a)
-            transducer = Transducer.from_words(codes[a:a + n + 2], ends[a:a + n + 2], n)
-            for part, body in transducer.cuts(part_bits):
-                yield pa.RecordBatch.from_pylist([{"part": part, "body": body}], schema=_SHARE_ARROW)
-
-    def _vocabulary(self, codes: np.ndarray):
         distinct, counts = np.unique(codes, return_counts=True)
-        spelled, at = np.unique(np.concatenate([x[0] for x in self.spellings]), return_index=True)
-        return distinct, pa.array(at), counts
+        at = pa.array(np.unique(np.concatenate([x[0] for x in self.spellings]), return_index=True)[1])
+        words = pa.table({"code": distinct.view(np.int64), "n": counts, **{
+            name: pa.concat_arrays([x[k] for x in self.spellings]).take(at) for k, name in ((1, "word"), (2, "lang"))}})
+        parts = _prefix_part(distinct, np.zeros(len(distinct), np.uint64), part_bits)
+        order = np.argsort(parts, kind="stable")
+        edges = np.searchsorted(parts[order], np.arange((1 << part_bits) + 1))
+        for part in np.unique(parts).tolist():
+            yield _row(part, None, _frozen(words.take(pa.array(order[edges[part]:edges[part + 1]]))))
+        step = self.size if len(distinct) < (1 << _LABEL_BITS) - 1 else (1 << _LABEL_BITS) - 4
+        for a in range(0, self.size, step):
+            n = min(step, self.size - a)
+            for part, body in Transducer.from_words(codes[a:a + n + 2], ends[a:a + n + 2], n).cuts(part_bits):
+                yield _row(part, body, None)
+
+
+def _row(part: int, body: bytes | None, words: bytes | None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"part": part, "body": body, "words": words}], schema=_SHARE_ARROW)
+
+
+def _frozen(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return zstandard.compress(sink.getvalue(), 1)
+
+
+def _thawed(blob: bytes) -> pa.Table:
+    return pa.ipc.open_stream(zstandard.decompress(blob)).read_all()
 
 
 def _shares(docs: DataFrame, text_column: str, lang_column: str, part_bits: int) -> DataFrame:
-    """Words with their counts (``part`` null) and cuts of transducers of every share of the texts."""
+    """Words with their counts and cuts of transducers, of every share of the texts."""
 
     def count(batches):
         share = _Share()
@@ -204,23 +218,43 @@ def _shares(docs: DataFrame, text_column: str, lang_column: str, part_bits: int)
         count, _SHARE_SCHEMA)
 
 
-def _frequent_phrases(shares: DataFrame, least: int) -> DataFrame:
-    """Pairs (``c3`` null) and triples with ``a`` >= ``least``; ``longest``: the highest count among the triples that continue a pair."""
+def _found_rows(**columns) -> pa.Table:
+    n = len(next(iter(columns.values())))
+    types = {"word": pa.string(), "lang": pa.string()}
+    names = [field.split()[0] for field in _FOUND_SCHEMA.split(", ")]
+    return pa.table({c: pa.nulls(n, types.get(c, pa.int64())) if c not in columns else
+                     pa.chunked_array([columns[c]]) if isinstance(columns[c], pa.Array) else columns[c] for c in names})
 
-    def unite(table: pa.Table) -> pa.Table:
-        t = Transducer.union([Transducer.from_bytes(x) for x in table.column("body").to_pylist()])
-        codes = t.vocabulary.view(np.int64)
-        two, three = t.pairs >= least, t.triples >= least
-        pair = np.repeat(np.arange(len(t.arcs)), t.arcs)[three]
-        longest = np.zeros(len(t.arcs), np.int64)
-        np.maximum.at(longest, pair, t.triples[three])
-        n = int(two.sum())
-        third = pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(codes[t.third[three]])])
-        return pa.table({
-            "c1": np.r_[codes[t.first[two]], codes[t.first[pair]]], "c2": np.r_[codes[t.second[two]], codes[t.second[pair]]],
-            "c3": third, "a": np.r_[t.pairs[two], t.triples[three]], "longest": np.r_[longest[two], np.zeros(len(pair), np.int64)]})
 
-    return shares.where("part IS NOT NULL").select("part", "body").groupBy("part").applyInArrow(unite, _PHRASE_SCHEMA)
+def _frequent(shares: DataFrame, least: int) -> DataFrame:
+    """What occurs ``least`` times or more, from the union of all shares of a range.
+
+    Pairs have ``c1``, ``c2`` and in ``longest`` the highest count among the triples that
+    continue them; triples also have ``c3``; words have ``c1`` and their spelling.  Rows
+    without codes hold the number of all words per language and range.
+    """
+
+    def unite(table: pa.Table) -> pa.Table:
+        bodies, words = ([x for x in table.column(c).to_pylist() if x is not None] for c in ("body", "words"))
+        out = []
+        if bodies:
+            t = Transducer.union([Transducer.from_bytes(x) for x in bodies])
+            codes = t.vocabulary.view(np.int64)
+            two, three = t.pairs >= least, t.triples >= least
+            pair = np.repeat(np.arange(len(t.arcs)), t.arcs)[three]
+            longest = np.zeros(len(t.arcs), np.int64)
+            np.maximum.at(longest, pair, t.triples[three])
+            out.append(_found_rows(c1=codes[t.first[two]], c2=codes[t.second[two]], a=t.pairs[two], longest=longest[two]))
+            out.append(_found_rows(c1=codes[t.first[pair]], c2=codes[t.second[pair]], c3=codes[t.third[three]], a=t.triples[three]))
+        if words:
+            every = pa.concat_tables([_thawed(x) for x in words]).group_by("code").aggregate([("n", "sum"), ("word", "min"), ("lang", "min")])
+            sizes = every.group_by("lang_min").aggregate([("n_sum", "sum")])
+            every = every.filter(pa.compute.greater_equal(every["n_sum"], least))
+            out.append(_found_rows(c1=every["code"], a=every["n_sum"], word=every["word_min"], lang=every["lang_min"]))
+            out.append(_found_rows(a=sizes["n_sum_sum"], lang=sizes["lang_min"]))
+        return pa.concat_tables(out)
+
+    return shares.groupBy("part").applyInArrow(unite, _FOUND_SCHEMA)
 
 
 def _score(a: str, left: str, right: str):
@@ -241,18 +275,15 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     """
     text_size = docs.agg(F.sum(F.octet_length(F.col(text_column).cast("string")))).first()[0] or 0
     part_bits = max(0, int(text_size // RANGE_BYTES).bit_length())
-    shares = written(_shares(docs, text_column, lang_column, part_bits), "phrase-shares")
-    words = written(shares.where("part IS NULL").groupBy("code").agg(
-        F.sum("n").alias("f"), F.first("word").alias("word"), F.first("lang").alias("lang")), "words")
-    sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    total = words.agg(F.sum("f")).first()[0] or 0
-    found = written(_frequent_phrases(shares, least), "phrases")
-    common = words.where(F.col("f") >= least)
-
-    pairs = found.where("c3 IS NULL").select("c1", "c2", "a", "longest")
-    pairs = written(join_heavy_apart(pairs, common.select(F.col("code").alias("c1"), F.col("f").alias("f1"), "word", "lang"),
+    found = written(_frequent(_shares(docs, text_column, lang_column, part_bits), least), "phrases")
+    sizes = found.where("c1 IS NULL").groupBy("lang").agg(F.sum("a").alias("n"))
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    words = found.where("c1 IS NOT NULL AND c2 IS NULL").select(F.col("c1").alias("code"), F.col("a").alias("f"), "word", "lang")
+
+    pairs = found.where("c2 IS NOT NULL AND c3 IS NULL").select("c1", "c2", "a", "longest")
+    pairs = written(join_heavy_apart(pairs, words.select(F.col("code").alias("c1"), F.col("f").alias("f1"), "word", "lang"),
                                      ["c1"], "f1", total), "pairs")
-    pairs = written(join_heavy_apart(pairs, common.select(F.col("code").alias("c2"), F.col("f").alias("f2"), F.col("word").alias("w2")),
+    pairs = written(join_heavy_apart(pairs, words.select(F.col("code").alias("c2"), F.col("f").alias("f2"), F.col("word").alias("w2")),
                                      ["c2"], "f2", total), "pairs")
     triples = found.where("c3 IS NOT NULL").select("c1", "c2", "c3", "a")
     head = pairs.select("c1", "c2", "lang", "f1", F.col("a").alias("f12"), F.concat_ws(" ", "word", "w2").alias("head"))
