@@ -68,6 +68,11 @@ SCHEMAS: dict[str, StructType] = {
         ("change_id", LongType()), ("gig_id", LongType()), ("old_status", StringType()),
         ("new_status", StringType()), ("changed_at", TimestampNTZType()),
     ),
+    "command_feed": _struct(
+        ("arrival_no", LongType()), ("seq", LongType()), ("ts", TimestampNTZType()),
+        ("action", StringType()), ("actor_id", LongType()), ("body", StringType()),
+    ),
+    "sql_dump": _struct(("line_no", LongType()), ("line", StringType())),
 }
 
 # The nine tables of the marketplace database, in foreign-key order.
