@@ -45,3 +45,10 @@ def parse_deadline(text: Column) -> Column:
         branch = (t.rlike(regex), _date_of(y, m, d))
         result = F.when(*branch) if result is None else result.when(*branch)
     return result
+
+
+def micros(time: Column) -> Column:
+    """Microseconds since 1970 of a time without zone, whatever the session's time zone is."""
+    days = F.date_diff(time, F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(time)) * 3600 + F.minute(time) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")

@@ -130,6 +130,48 @@ def skill_catalog(t: Tables) -> DataFrame:
     return skills.orderBy(*catalog_order(skills))
 
 
+def accepted_bids(t: Tables) -> DataFrame:
+    """Per gig, the Accepted bid with the highest price, of equal ones that with the lowest id."""
+    best = t["bids"].where(F.col("status") == "Accepted").groupBy("gig_id").agg(
+        F.max(F.struct("proposed_price", (-F.col("bid_id")).alias("id"), "freelancer_id")).alias("best"))
+    return best.select("gig_id", "best.proposed_price", "best.freelancer_id")
+
+
+def freelancer_earnings(t: Tables) -> DataFrame:
+    """Per freelancer and month, the settled gigs and their pending, paid and refunded money.
+
+    A transaction belongs to the freelancer whose accepted bid set its amount; those of
+    gigs without one have a NULL freelancer_id, those without a time a NULL month.
+    """
+    ledger = t["transactions"].join(accepted_bids(t).select("gig_id", "freelancer_id"), "gig_id", "left")
+    paid = lambda status: F.coalesce(F.sum(F.when(F.col("payment_status") == status, F.col("amount"))), F.lit(0)).cast("decimal(20,2)")
+    return ledger.groupBy("freelancer_id", F.trunc("completed_at", "month").alias("month")).agg(
+        F.count_distinct("gig_id").alias("gig_count"), paid("Pending").alias("pending"), paid("Paid").alias("paid"),
+        paid("Refunded").alias("refunded"))
+
+
+def skill_market_report(t: Tables) -> DataFrame:
+    """Per skill: open gigs that need it, students who offer it, completed gigs and the quartiles of what they paid.
+
+    A completed gig paid its highest accepted price, else its budget.  Percentiles are
+    exact and interpolated; equal prices are counted together before the shuffle.  Quartiles
+    of whole cents have four decimals at most, so rounding to them only undoes the error of
+    floating-point numbers.
+    """
+    gigs = t["gigs"].where(F.col("status").isin("Open", "Completed")).select("gig_id", "status", "budget").join(
+        accepted_bids(t).select("gig_id", "proposed_price"), "gig_id", "left")
+    price = F.when(F.col("status") == "Completed", F.coalesce("proposed_price", "budget"))
+    demand = t["gig_skill_required"].distinct().join(gigs.select("gig_id", "status", price.alias("price")), "gig_id").groupBy("skill_id").agg(
+        F.count_if(F.col("status") == "Open").alias("open_gigs"), F.count_if(F.col("status") == "Completed").alias("completed_gigs"),
+        F.percentile("price", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("prices"))
+    students = t["users"].where(F.col("role_flag") == "student").select("user_id")
+    supply = t["user_skills"].distinct().join(students, "user_id", "left_semi").groupBy("skill_id").agg(F.count("*").alias("students"))
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return t["skills"].join(demand, "skill_id", "left").join(supply, "skill_id", "left").select(
+        "skill_id", "skill_name", count("open_gigs"), count("students"), count("completed_gigs"),
+        *[F.round(F.col("prices")[k], 4).alias(name) for k, name in enumerate(("price_low", "price_median", "price_high"))])
+
+
 # Reference SQL (DuckDB dialect) stating the default-parameter results above
 # over views named after the tables; tests compare the operators with it.
 
@@ -181,3 +223,23 @@ FROM disputes d JOIN gigs g ON g.gig_id = d.gig_id JOIN users u ON u.user_id = d
 
 SKILL_CATALOG_SQL = """SELECT skill_id, skill_name, category FROM skills
 ORDER BY lower(category), category, lower(skill_name), skill_name, skill_id"""
+
+_ACCEPTED_CTE = """accepted AS (SELECT gig_id, freelancer_id, proposed_price FROM bids WHERE status = 'Accepted'
+  QUALIFY row_number() OVER (PARTITION BY gig_id ORDER BY proposed_price DESC, bid_id) = 1)"""
+
+FREELANCER_EARNINGS_SQL = f"""WITH {_ACCEPTED_CTE}
+SELECT freelancer_id, date_trunc('month', completed_at)::DATE AS month, count(DISTINCT gig_id)::BIGINT AS gig_count,
+  coalesce(sum(amount) FILTER (payment_status = 'Pending'), 0)::DECIMAL(20,2) AS pending,
+  coalesce(sum(amount) FILTER (payment_status = 'Paid'), 0)::DECIMAL(20,2) AS paid,
+  coalesce(sum(amount) FILTER (payment_status = 'Refunded'), 0)::DECIMAL(20,2) AS refunded
+FROM transactions LEFT JOIN accepted USING (gig_id) GROUP BY ALL"""
+
+SKILL_MARKET_SQL = f"""WITH {_ACCEPTED_CTE}, needed AS (
+  SELECT DISTINCT r.skill_id, r.gig_id, g.status, coalesce(a.proposed_price, g.budget)::DOUBLE AS price
+  FROM gig_skill_required r JOIN gigs g USING (gig_id) LEFT JOIN accepted a USING (gig_id)),
+demand AS (SELECT skill_id, count(*) FILTER (status = 'Open') AS open_gigs, count(*) FILTER (status = 'Completed') AS completed_gigs,
+  quantile_cont(price, [0.25, 0.5, 0.75]) FILTER (status = 'Completed') AS p FROM needed GROUP BY skill_id),
+supply AS (SELECT skill_id, count(DISTINCT user_id) AS students FROM user_skills JOIN users USING (user_id) WHERE role_flag = 'student' GROUP BY skill_id)
+SELECT skill_id, skill_name, coalesce(open_gigs, 0)::BIGINT AS open_gigs, coalesce(students, 0)::BIGINT AS students,
+  coalesce(completed_gigs, 0)::BIGINT AS completed_gigs, round(p[1], 4) AS price_low, round(p[2], 4) AS price_median, round(p[3], 4) AS price_high
+FROM skills LEFT JOIN demand USING (skill_id) LEFT JOIN supply USING (skill_id)"""

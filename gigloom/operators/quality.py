@@ -106,29 +106,31 @@ def check_required(t: Tables) -> DataFrame:
     ).distinct()
 
 
+def domain_rules(table: str, form_rules: bool) -> list[tuple[Column, str, str]]:
+    """What a table's columns must not hold, as (condition, rule, column)."""
+    checks: list[tuple[Column, str, str]] = []
+    for field in SCHEMAS[table].fields:
+        c = F.col(field.name)
+        if field.name not in NULLABLE_COLUMNS:
+            checks.append((c.isNull(), "not_null", field.name))
+        allowed = ENUMS.get((table, field.name))
+        if allowed:
+            checks.append((F.coalesce(~c.isin(*allowed), F.lit(False)), "enum", field.name))
+        if field.name in MAX_LENGTHS:
+            checks.append((F.coalesce(F.length(c) > MAX_LENGTHS[field.name], F.lit(False)), "too_long", field.name))
+        if field.name == "rating":
+            checks.append((F.coalesce(~c.between(1, 5), F.lit(False)), "rating_range", field.name))
+        if form_rules and field.name in ("budget", "proposed_price"):
+            checks.append((F.coalesce(c < F.lit(1).cast("decimal(10,2)"), F.lit(False)), "money_min", field.name))
+        if form_rules and field.name == "batch":
+            checks.append((F.coalesce(~c.between(2020, 2030), F.lit(False)), "batch_range", field.name))
+    return checks
+
+
 def check_domains(t: Tables, form_rules: bool = True) -> DataFrame:
     """NULLs in declared NOT NULL columns, values outside enums, over-long text, ratings outside 1-5,
     and, with ``form_rules``, money below 1.00, batch outside 2020-2030 and gigs without skills."""
-    parts = []
-    for table in MARKET_TABLES:
-        df = t[table]
-        checks: list[tuple[Column, str, str]] = []
-        for field in SCHEMAS[table].fields:
-            c = F.col(field.name)
-            if field.name not in NULLABLE_COLUMNS:
-                checks.append((c.isNull(), "not_null", field.name))
-            allowed = ENUMS.get((table, field.name))
-            if allowed:
-                checks.append((F.coalesce(~c.isin(*allowed), F.lit(False)), "enum", field.name))
-            if field.name in MAX_LENGTHS:
-                checks.append((F.coalesce(F.length(c) > MAX_LENGTHS[field.name], F.lit(False)), "too_long", field.name))
-            if field.name == "rating":
-                checks.append((F.coalesce(~c.between(1, 5), F.lit(False)), "rating_range", field.name))
-            if form_rules and field.name in ("budget", "proposed_price"):
-                checks.append((F.coalesce(c < F.lit(1).cast("decimal(10,2)"), F.lit(False)), "money_min", field.name))
-            if form_rules and field.name == "batch":
-                checks.append((F.coalesce(~c.between(2020, 2030), F.lit(False)), "batch_range", field.name))
-        parts.append(_violations(df, table, checks))
+    parts = [_violations(t[table], table, domain_rules(table, form_rules)) for table in MARKET_TABLES]
     if form_rules:
         bare = t["gigs"].join(t["gig_skill_required"].select("gig_id"), "gig_id", "left_anti")
         parts.append(bare.select(

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gigloom.operators import cascade, changes, conform, ledger, quality, triggers
+from gigloom.operators import cascade, changes, cleaning, conform, ledger, quality, triggers
 from gigloom.plans.runs import read_result, run_change, write_run
 from gigloom.sources.tables import load_tables
 
@@ -48,6 +48,14 @@ def quality_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def load_clean_tables_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the nine tables as the schema demands them; return the rows dropped, each with its reason."""
+    def compute():
+        tables, dropped = cleaning.clean_tables(load_tables(spark, folder))
+        return dropped, tables
+    return run_change(spark, "load_clean_tables", compute)
+
+
 def normalize_deadlines_job(spark: SparkSession, folder: str) -> DataFrame:
     return conform.normalize_deadlines(load_tables(spark, folder))
 
@@ -136,8 +144,6 @@ def settle_completed_gigs_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_change(spark, "settle_completed_gigs", lambda: triggers.settle_completed_gigs(load_tables(spark, folder)))
 
 
-
-
 def accept_and_settle_job(spark: SparkSession, folder: str) -> DataFrame:
     """Interleaved acceptances and status changes in seq order; writes bids, gigs and the ledger."""
     return run_change(spark, "accept_and_settle", lambda: changes.accept_and_settle(load_tables(spark, folder)))

@@ -2,140 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from gigloom.operators import listings, lookups, metrics
-from gigloom.sources.tables import load_tables
-
-
-def gig_feed_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The default open-gig feed, newest first."""
-    return listings.gig_feed(load_tables(spark, folder))
-
-
-def gig_bid_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.gig_bid_counts(load_tables(spark, folder))
-
-
-def gig_skill_lists_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.gig_skill_lists(load_tables(spark, folder))
-
-
-def gigs_by_status_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.gigs_by_status(load_tables(spark, folder))
-
-
-def search_gigs_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.search_gigs(load_tables(spark, folder))
-
-
-def gigs_by_skill_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.gigs_by_skill(load_tables(spark, folder))
-
-
-def search_feed_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.search_feed(load_tables(spark, folder))
-
-
-def feed_by_skill_name_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.feed_by_skill_name(load_tables(spark, folder))
-
-
-def browse_feed_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.browse_feed(load_tables(spark, folder))
-
-
-def gig_cards_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.gig_cards(load_tables(spark, folder))
-
-
-def resolve_tags_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.resolve_tags(load_tables(spark, folder))
-
-
-def client_gigs_query(spark: SparkSession, folder: str) -> DataFrame:
-    return listings.client_gigs(load_tables(spark, folder))
-
-
-def market_stats_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.market_stats(load_tables(spark, folder))
-
-
-def client_gig_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.client_gig_counts(load_tables(spark, folder))
-
-
-def proposal_summary_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.proposal_summary(load_tables(spark, folder))
-
-
-def average_rating_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.average_rating(load_tables(spark, folder))
-
-
-def completed_gig_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.completed_gig_counts(load_tables(spark, folder))
-
-
-def freelancer_scores_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.freelancer_scores(load_tables(spark, folder))
-
-
-def dispute_counts_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.dispute_counts(load_tables(spark, folder))
-
-
-def skill_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.skill_catalog(load_tables(spark, folder))
-
-
-def top_freelancers_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.top_freelancers(load_tables(spark, folder))
-
-
-def leaderboard_query(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.leaderboard(load_tables(spark, folder))
-
-
-def user_directory_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.user_directory(load_tables(spark, folder))
-
-
-def users_by_id_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.users_by_id(load_tables(spark, folder))
-
-
-def users_by_email_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.users_by_email(load_tables(spark, folder))
-
-
-def user_profiles_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.user_profiles(load_tables(spark, folder))
-
-
-def available_actions_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.available_actions(load_tables(spark, folder))
-
-
-def gig_detail_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.gig_detail(load_tables(spark, folder))
-
-
-def gig_bids_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.gig_bids(load_tables(spark, folder))
-
-
-def gig_reviews_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.gig_reviews(load_tables(spark, folder))
-
-
-def freelancer_bids_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.freelancer_bids(load_tables(spark, folder))
-
-
-def dispute_queue_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.dispute_queue(load_tables(spark, folder))
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 
-def gig_participants_query(spark: SparkSession, folder: str) -> DataFrame:
-    return lookups.gig_participants(load_tables(spark, folder))
+from gigloom.operators import history, listings, lookups, matching, metrics
+from gigloom.sources.tables import Tables, load_tables
+
+
+def over_tables(operator: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The operator as a job ``(spark, folder)`` over the tables in a folder."""
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(load_tables(spark, folder))
+    job.__doc__ = operator.__doc__
+    return job
+
+
+gig_feed_query = over_tables(listings.gig_feed)
+gig_bid_counts_query = over_tables(listings.gig_bid_counts)
+gig_skill_lists_query = over_tables(listings.gig_skill_lists)
+gigs_by_status_query = over_tables(listings.gigs_by_status)
+search_gigs_query = over_tables(listings.search_gigs)
+gigs_by_skill_query = over_tables(listings.gigs_by_skill)
+search_feed_query = over_tables(listings.search_feed)
+feed_by_skill_name_query = over_tables(listings.feed_by_skill_name)
+browse_feed_query = over_tables(listings.browse_feed)
+gig_cards_query = over_tables(listings.gig_cards)
+resolve_tags_query = over_tables(listings.resolve_tags)
+client_gigs_query = over_tables(listings.client_gigs)
+market_stats_query = over_tables(metrics.market_stats)
+client_gig_counts_query = over_tables(metrics.client_gig_counts)
+proposal_summary_query = over_tables(metrics.proposal_summary)
+average_rating_query = over_tables(metrics.average_rating)
+completed_gig_counts_query = over_tables(metrics.completed_gig_counts)
+freelancer_scores_query = over_tables(metrics.freelancer_scores)
+dispute_counts_query = over_tables(metrics.dispute_counts)
+skill_catalog_query = over_tables(metrics.skill_catalog)
+top_freelancers_query = over_tables(metrics.top_freelancers)
+leaderboard_query = over_tables(metrics.leaderboard)
+user_directory_query = over_tables(lookups.user_directory)
+users_by_id_query = over_tables(lookups.users_by_id)
+users_by_email_query = over_tables(lookups.users_by_email)
+user_profiles_query = over_tables(lookups.user_profiles)
+available_actions_query = over_tables(lookups.available_actions)
+gig_detail_query = over_tables(lookups.gig_detail)
+gig_bids_query = over_tables(lookups.gig_bids)
+gig_reviews_query = over_tables(lookups.gig_reviews)
+freelancer_bids_query = over_tables(lookups.freelancer_bids)
+dispute_queue_query = over_tables(lookups.dispute_queue)
+gig_participants_query = over_tables(lookups.gig_participants)
+gig_status_history_query = over_tables(history.gig_status_history)
+match_freelancers_query = over_tables(matching.match_freelancers)
+suggest_gig_skills_query = over_tables(matching.suggest_gig_skills)
+skill_market_report_query = over_tables(metrics.skill_market_report)
+freelancer_earnings_query = over_tables(metrics.freelancer_earnings)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from gigloom.operators import ledger, listings, lookups, metrics
+from gigloom.operators import history, ledger, listings, lookups, matching, metrics
 from gigloom.sources.tables import load_tables
 from tests.compare import duck, same_rows, spark_rows, sql_rows
 
@@ -40,6 +40,9 @@ CASES = [
     (lookups.dispute_queue, lookups.DISPUTE_QUEUE_SQL),
     (lookups.gig_participants, lookups.GIG_PARTICIPANTS_SQL),
     (ledger.reconcile_ledger, ledger.LEDGER_DISCREPANCIES_SQL),
+    (history.gig_status_history, history.GIG_STATUS_HISTORY_SQL),
+    (matching.match_freelancers, matching.MATCHED_FREELANCERS_SQL),
+    (metrics.freelancer_earnings, metrics.FREELANCER_EARNINGS_SQL),
 ]
 
 
