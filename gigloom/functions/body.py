@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gigloom.functions.numbers import decimal_value, money, whole_number
+from gigloom.functions.numbers import money, whole_number
 from gigloom.functions.text import is_blank
 
 _VARIANT = "__body_variant"
@@ -88,10 +88,6 @@ def money_of(field: str) -> Column:
     return money(kind(field), text(field))
 
 
-def number_of(field: str) -> Column:
-    return decimal_value(kind(field), text(field))
-
-
 def skills_valid() -> Column:
     """The skills field is an array of JSON integers (possibly empty)."""
     arr = F.col("skills__array")

@@ -22,12 +22,6 @@ def whole_number(kind: Column, text: Column) -> Column:
     return F.when(t.rlike(WHOLE_RE), t.try_cast("bigint"))
 
 
-def decimal_value(kind: Column, text: Column) -> Column:
-    """An exact decimal(38,10) from a JSON number or numeric text; NULL otherwise."""
-    t = _numeric_text(kind, text)
-    return F.when(t.rlike(DECIMAL_RE), t.try_cast("decimal(38,10)"))
-
-
 def money(kind: Column, text: Column) -> Column:
     """decimal(10,2) rounded half up to cents; NULL when not numeric or too large.
 

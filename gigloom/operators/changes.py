@@ -21,8 +21,6 @@ table names to their new versions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +40,8 @@ from gigloom.operators.lookups import decoded_commands, distinct_bids, gig_parti
 from gigloom.operators.quality import is_well_formed_email
 from gigloom.schemas import AVATAR_COLOURS, MONEY, REQUIRED_FIELDS, SCHEMAS, SETTABLE_STATUSES
 from gigloom.session import checkpointed
+from gigloom.sources.tables import Tables
 
-Tables = Mapping[str, DataFrame]
 Result = tuple[DataFrame, dict[str, DataFrame]]
 
 
@@ -92,20 +90,22 @@ def outcome_of(reason_col: str = "reason") -> Column:
     return F.coalesce(F.col(reason_col), F.lit("applied")).alias("outcome")
 
 
-def _max_id(df: DataFrame, col: str) -> Column:
-    """The largest stored id, as a scalar subquery (0 for an empty table)."""
-    return df.agg(F.coalesce(F.max(col), F.lit(0)).alias("m")).scalar()
+def _last_id(t: Tables, table: str, col: str) -> Column:
+    """The highest id given out so far, as a scalar."""
+    if table in t.issued:
+        return F.lit(t.issued[table])
+    return t[table].agg(F.coalesce(F.max(col), F.lit(0)).alias("m")).scalar()
 
 
-def reserve_ids(t: Tables, action: str, cmds: DataFrame, stored: DataFrame, id_col: str, out_col: str) -> DataFrame:
-    """Each command reserves (largest stored id + its rank by seq), applied or not.
+def reserve_ids(t: Tables, action: str, cmds: DataFrame, table: str, id_col: str, out_col: str) -> DataFrame:
+    """Each command reserves (last id given out + its rank by seq), applied or not.
 
     The ranking reads only the distinct seqs of the action straight from the
     log, so it does not recompute the checks that produced ``cmds``.
     """
     seqs = t["commands"].where(F.col("action") == action).select("seq").distinct()
     ranked = rank_by(seqs, "seq", "__rank")
-    ids = ranked.select("seq", (_max_id(stored, id_col) + F.col("__rank")).alias(out_col))
+    ids = ranked.select("seq", (_last_id(t, table, id_col) + F.col("__rank")).alias(out_col))
     return cmds.join(ids, "seq")
 
 
@@ -144,7 +144,7 @@ def register_users(t: Tables) -> Result:
         ("duplicate", F.col("email_taken")),
     )
     cmds = first_wins(cmds.withColumn("reason", reason), ["email_key"], "duplicate")
-    cmds = checkpointed(reserve_ids(t, "register", cmds, t["users"], "user_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "register", cmds, "users", "user_id", "reserved_id"))
     applied = F.col("reason").isNull()
     colour = F.element_at(F.array(*[F.lit(c) for c in AVATAR_COLOURS]), (F.pmod(F.col("reserved_id"), F.lit(5)) + 1).cast("int"))
     outcomes = cmds.select(
@@ -360,7 +360,7 @@ def create_bids(t: Tables) -> Result:
         ("duplicate", F.col("bid_exists")),
     )
     cmds = first_wins(cmds.withColumn("reason", reason), ["target_gig", "actor_id"], "duplicate")
-    cmds = checkpointed(reserve_ids(t, "create_bid", cmds, t["bids"], "bid_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "create_bid", cmds, "bids", "bid_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("bid_id"))
     return outcomes, {"bids": t["bids"].unionByName(added_bids(cmds.where(applied)))}
@@ -492,9 +492,8 @@ def settle(t: Tables, firings: DataFrame, amounts: DataFrame) -> tuple[DataFrame
     j = per_gig.join(stored, "gig_id", "left")
     created = j.where(F.col("tx").isNull())
     created = rank_by(created, "first_order", "__rank")
-    max_tx = t["transactions"].agg(F.coalesce(F.max("transaction_id"), F.lit(0)).alias("m")).scalar()
     new_rows = created.select(
-        (max_tx + F.col("__rank")).alias("transaction_id"), "gig_id",
+        (_last_id(t, "transactions", "transaction_id") + F.col("__rank")).alias("transaction_id"), "gig_id",
         F.col("first_amount").cast(MONEY).alias("amount"), F.lit("Pending").alias("payment_status"), "completed_at",
     )
     refreshed = j.where(F.col("tx").isNotNull()).select("gig_id", "completed_at")
@@ -619,7 +618,7 @@ def add_reviews(t: Tables) -> Result:
         ("duplicate", F.col("review_exists")),
     )
     cmds = first_wins(cmds.withColumn("reason", reason), ["target_gig", "actor_id", "reviewee"], "duplicate")
-    cmds = checkpointed(reserve_ids(t, "review", cmds, t["reviews"], "review_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "review", cmds, "reviews", "review_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("review_id"))
     return outcomes, {"reviews": t["reviews"].unionByName(added_reviews(cmds.where(applied)))}
@@ -642,7 +641,7 @@ def raise_disputes(t: Tables) -> Result:
         ("invalid_value", F.col("target_gig").isNull()),
         ("unknown_reference", F.col("gig_client").isNull()),
     )
-    cmds = checkpointed(reserve_ids(t, "dispute", cmds.withColumn("reason", reason), t["disputes"], "dispute_id", "reserved_id"))
+    cmds = checkpointed(reserve_ids(t, "dispute", cmds.withColumn("reason", reason), "disputes", "dispute_id", "reserved_id"))
     applied = F.col("reason").isNull()
     outcomes = cmds.select("seq", outcome_of(), F.when(applied, F.col("reserved_id")).alias("dispute_id"), F.col("target_gig").alias("gig_id"))
     done = cmds.where(applied)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,7 @@ from gigloom.functions.dates import parse_deadline
 from gigloom.functions.ordering import rank_by
 from gigloom.operators.lookups import decoded_commands, distinct_bids, gig_participants
 from gigloom.session import checkpointed
-
-Tables = Mapping[str, DataFrame]
+from gigloom.sources.tables import Tables
 
 
 def normalize_deadlines(t: Tables) -> DataFrame:
@@ -98,21 +95,31 @@ def _positive_new_id(df: DataFrame) -> DataFrame:
     return df.withColumn("new_id_value", F.when(n > 0, n))
 
 
+def _creations(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Gig creation requests with the id that each asks for, and one row with the highest gig id known (``m``)."""
+    creates = checkpointed(_positive_new_id(
+        decoded_commands(t, ["create_gig"], ["new_id"]).where("is_object")
+    ).select("seq", "new_id_value"))
+    known = (
+        t["gigs"].select(F.col("gig_id").alias("id"))
+        .unionByName(creates.select(F.col("new_id_value").alias("id")))
+        .agg(F.greatest(F.coalesce(F.max("id"), F.lit(0)), F.lit(t.issued.get("gigs", 0))).alias("m"))
+    )
+    return creates, known
+
+
 def assign_ids(t: Tables) -> DataFrame:
     """Ids for gig creation requests that carry none: above every issued id, increasing with seq, dense.
 
     The ceiling is a scalar aggregate; the numbering is ``rank_by``, which does
     not depend on partitioning.
     """
-    creates = _positive_new_id(
-        decoded_commands(t, ["create_gig"], ["new_id"]).where("is_object")
-    ).select("seq", "new_id_value")
-    creates = checkpointed(creates)
-    requests = creates.where(F.col("new_id_value").isNull()).select("seq")
-    ceiling = (
-        t["gigs"].select(F.col("gig_id").alias("id"))
-        .unionByName(creates.select(F.col("new_id_value").alias("id")))
-        .agg(F.coalesce(F.max("id"), F.lit(0)).alias("m"))
-    )
-    ranked = rank_by(requests, "seq", "rank")
+    creates, ceiling = _creations(t)
+    ranked = rank_by(creates.where(F.col("new_id_value").isNull()).select("seq"), "seq", "rank")
     return ranked.select("seq", (ceiling.scalar() + F.col("rank")).alias("gig_id"))
+
+
+def last_gig_id(t: Tables) -> int:
+    """The highest gig id that is given out once the creation requests of ``t`` are applied."""
+    creates, ceiling = _creations(t)
+    return ceiling.first()["m"] + creates.where(F.col("new_id_value").isNull()).count()

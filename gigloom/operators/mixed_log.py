@@ -61,7 +61,7 @@ def _bid_requests(t: Tables) -> DataFrame:
         ("invalid_value", F.col("target_gig").isNull() | money_of("proposed_price").isNull()),
         ("gig_unavailable", F.col("gig_client").isNull() | (F.col("gig_status") != "Open") | (F.col("gig_client") == F.col("actor_id"))),
     )
-    return changes.reserve_ids(t, "create_bid", cmds.withColumn("reason", reason), t["bids"], "bid_id", "reserved_id")
+    return changes.reserve_ids(t, "create_bid", cmds.withColumn("reason", reason), "bids", "bid_id", "reserved_id")
 
 
 def _bid_spans(t: Tables, requests: DataFrame) -> DataFrame:
@@ -170,7 +170,7 @@ def _reviews(t: Tables, events: DataFrame) -> DataFrame:
         ("duplicate", F.col("review_exists")),
     )
     cmds = changes.first_wins(cmds.withColumn("reason", reason), ["target_gig", "actor_id", "reviewee"], "duplicate")
-    return changes.reserve_ids(t, "review", cmds, t["reviews"], "review_id", "reserved_id")
+    return changes.reserve_ids(t, "review", cmds, "reviews", "review_id", "reserved_id")
 
 
 def apply_in_order(t: Tables) -> tuple[DataFrame, dict[str, DataFrame]]:

@@ -26,7 +26,7 @@ def apply_log(t: Tables, commands: DataFrame) -> tuple[DataFrame, dict[str, Data
     known_action = F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False))
     unknown = verdicts.where(~known_action).select("seq", "action", F.col("reason").alias("outcome"))
     known = verdicts.where(known_action).select("seq", "ts", "action", "actor_id", "body")
-    outcomes, tables = apply_in_order(Tables(t.spark, t.folder, {**dict(t), "commands": known}))
+    outcomes, tables = apply_in_order(t.replace(commands=known))
     return unknown.unionByName(outcomes), tables
 
 

@@ -167,10 +167,3 @@ OPTIONAL_FIELDS: dict[str, tuple[str, ...]] = {
 
 # Statuses a participant may set on a gig.
 SETTABLE_STATUSES = ("Submitted", "Completed", "Disputed")
-
-# Reasons a command is rejected, in the order they are tested.
-REJECT_REASONS = (
-    "malformed", "late", "unknown_action", "unknown_actor", "missing_field",
-    "invalid_value", "forbidden", "gig_unavailable", "gig_not_completed",
-    "unknown_reference", "duplicate", "no_change",
-)

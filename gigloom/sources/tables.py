@@ -11,16 +11,22 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gigloom.schemas import MARKET_TABLES, SCHEMAS
+from gigloom.schemas import SCHEMAS
 
 
 class Tables(dict):
-    """Named DataFrames of one version of the marketplace, loaded lazily by name."""
+    """Named DataFrames of one version of the marketplace, loaded lazily by name.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None):
+    ``issued`` may name the last id given out per table, where earlier requests took ids
+    that no stored row shows any more.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None,
+                 issued: Mapping[str, int] | None = None):
         super().__init__(frames or {})
         self.spark = spark
         self.folder = folder
+        self.issued = dict(issued or {})
 
     def __missing__(self, name: str) -> DataFrame:
         if self.folder is None:
@@ -31,7 +37,7 @@ class Tables(dict):
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new version with some tables swapped; the rest still come from the same folder."""
-        out = Tables(self.spark, self.folder, dict(self))
+        out = Tables(self.spark, self.folder, dict(self), self.issued)
         out.update(frames)
         return out
 
@@ -78,7 +84,3 @@ def write_tables(frames: Mapping[str, DataFrame], folder: str, names: Iterable[s
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(table_path(folder, name))
-
-
-def market_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: tables[name] for name in MARKET_TABLES}

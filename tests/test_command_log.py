@@ -1,17 +1,21 @@
 """The mixed-log job equals applying its requests one at a time; single-action logs equal their own job."""
 
 import os
-import tempfile
+from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from gigloom.operators import changes
 from gigloom.plans.command_log import apply_log
-from gigloom.sources.tables import load_tables, read_table
-from gigloom.streaming.command_log import latest_tables, run_command_stream
+from gigloom.schemas import MARKET_TABLES, SCHEMAS
+from gigloom.sources.tables import load_tables, read_table, table_path
+from gigloom.streaming import versions
+from gigloom.streaming.command_log import import_tables, latest_tables, process_batch, run_command_stream
 from tests import sequential as S
 from tests.compare import same_rows, spark_rows
+from tests.fixtures import command, golden_tables
 
 
 def command_rows(spark, folder, log):
@@ -63,41 +67,55 @@ def test_single_action_log_equals_its_own_job(spark, small):
     assert same_rows(spark_rows(tables["bids"]), spark_rows(direct_tables["bids"]))[0]
 
 
-def test_stream_in_pieces_equals_batch_and_restarts(spark, small):
-    work = tempfile.mkdtemp(prefix="cmdstream-")
-    cmds = read_table(spark, small, "commands").orderBy("seq").collect()
-    schema = read_table(spark, small, "commands").schema
-    third = len(cmds) // 3
-    pieces = [cmds[:third], cmds[third:2 * third], cmds[2 * third:]]
-    target = os.path.join(work, "commands.parquet")
-    os.makedirs(target)
-    root = os.path.join(work, "state")
-    for name in ("users", "skills", "user_skills", "gigs", "gig_skill_required", "bids", "transactions", "reviews", "disputes"):
-        read_table(spark, small, name).write.parquet(os.path.join(work, f"{name}.parquet"))
-
-    def add(i):
-        staging = os.path.join(work, "staging", str(i))
-        spark.createDataFrame(pieces[i], schema).coalesce(1).write.parquet(staging)
-        part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
-        os.rename(os.path.join(staging, part), os.path.join(target, f"part-{i}.parquet"))
-
-    add(0)
-    run_command_stream(spark, work, root, max_files_per_trigger=1)
-    add(1)
-    add(2)
-    streamed = run_command_stream(spark, work, root, max_files_per_trigger=1)
-    assert streamed.count() == len({r.seq for r in cmds})
-    # Splitting the log at seq boundaries may only change outcomes that depend on id reservation or
-    # on later kinds of action; accounts and gig ownership must agree with the one-batch run.
-    outcomes, tables = apply_log(load_tables(spark, small), read_table(spark, small, "commands"))
-    final = latest_tables(spark, root, work)
-    assert final["users"].count() == tables["users"].count()
-    assert final["skills"].count() == tables["skills"].count()
+class LogFolder:
+    """A folder with the tables of another one and a request log that grows file by file."""
+
+    def __init__(self, spark, path, tables):
+        self.spark, self.path, self.root, self.parts = spark, str(path), str(path / "state"), 0
+        for name in MARKET_TABLES:
+            tables[name].write.parquet(table_path(self.path, name))
+        os.makedirs(table_path(self.path, "commands"))
+
+    def add(self, rows):
+        staging = os.path.join(self.path, "staging", str(self.parts))
+        self.spark.createDataFrame(rows, SCHEMAS["commands"]).coalesce(1).write.parquet(staging)
+        part, = (n for n in os.listdir(staging) if n.endswith(".parquet"))
+        os.rename(os.path.join(staging, part), os.path.join(table_path(self.path, "commands"), f"part-{self.parts}.parquet"))
+        self.parts += 1
+
+    def run(self, **options):
+        return run_command_stream(self.spark, self.path, self.root, max_files_per_trigger=1, **options)
+
+
+def test_stream_in_arrival_order_equals_the_whole_log(spark, small, tmp_path):
+    """Late, repeated and unreadable requests included; no request is later than the allowed delay."""
+    rows = spark.read.parquet(os.path.join(small, "command_feed.parquet")).orderBy("arrival_no").collect()
+    # New gigs that ask for no id are numbered above all ids that the log names, which a stream can't know yet.
+    rows = [r for r in rows if r.action != "create_gig" or '"new_id"' in r.body]
+    newest, delay = rows[0].ts, timedelta(0)
+    for r in rows:
+        newest = max(newest, r.ts)
+        delay = max(delay, newest - r.ts)
+    deliveries = [tuple(r)[1:] for r in rows]
+    log = LogFolder(spark, tmp_path, load_tables(spark, small))
+    third = len(rows) // 3
+    log.add(deliveries[:2 * third])
+    log.run(delay=delay)
+    assert 0 < log.run(delay=delay).count() < 2 * third
+    log.add(deliveries[2 * third:])
+    streamed = log.run(delay=delay, close=True)
+
+    outcomes, tables = apply_log(load_tables(spark, small), spark.createDataFrame(deliveries, SCHEMAS["commands"]))
+    got, want = (Counter(spark_rows(df.select("seq", "action", "outcome"))) for df in (streamed, outcomes))
+    # A request delivered again in a later batch has a second outcome.
+    assert not want - got and {outcome for _, _, outcome in got - want} <= {"duplicate"}
+    final = latest_tables(spark, log.root)
+    for name in MARKET_TABLES:
+        ok, msg = same_rows(spark_rows(final[name]), spark_rows(tables[name].select(*final[name].columns)))
+        assert ok, f"{name}: {msg}"
 
 
 def test_new_accounts_count_only_after_registration(spark):
-    from tests.fixtures import command, golden_tables
-
     # Made-up requests for the test: account 6 bids before and after it is registered.
     bid = '{"gig_id": 1, "proposed_price": 12, "message": "hello"}'
     cmds = [
@@ -116,28 +134,44 @@ def test_new_accounts_count_only_after_registration(spark):
     assert tables["bids"].where("freelancer_id = 6").count() == 1
 
 
-def test_stream_rejects_repeated_and_late_commands(spark):
-    from tests.fixtures import command, golden_rows
-
-    work = tempfile.mkdtemp(prefix="cmdlate-")
-    rows = golden_rows()
-    from gigloom.schemas import SCHEMAS
-
-    for name in ("users", "skills", "user_skills", "gigs", "gig_skill_required", "bids", "transactions", "reviews", "disputes"):
-        spark.createDataFrame(rows[name], SCHEMAS[name]).write.parquet(os.path.join(work, f"{name}.parquet"))
-    target = os.path.join(work, "commands.parquet")
-    os.makedirs(target)
-    root = os.path.join(work, "state")
-    first = [command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}')]
-    second = [command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}'),
-              command(7, "dispute", 1, '{"gig_id": 2, "reason": "older"}'),
-              command(11, "dispute", 1, '{"gig_id": 1, "reason": "new"}')]
-    for i, batch in enumerate([first, second]):
-        staging = os.path.join(work, "staging", str(i))
-        spark.createDataFrame(batch, SCHEMAS["commands"]).coalesce(1).write.parquet(staging)
-        part = [n for n in os.listdir(staging) if n.endswith(".parquet")][0]
-        os.rename(os.path.join(staging, part), os.path.join(target, f"part-{i}.parquet"))
-        out = run_command_stream(spark, work, root, max_files_per_trigger=1)
-    got = sorted(tuple(r) for r in out.collect())
+def test_stream_rejects_what_comes_too_late_or_again(spark, tmp_path):
+    # Made-up requests on the made-up marketplace.
+    log = LogFolder(spark, tmp_path, golden_tables(spark))
+    log.add([command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}')])
+    log.run()
+    log.add([command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}'),
+             command(7, "dispute", 1, '{"gig_id": 2, "reason": "older"}'),
+             command(11, "dispute", 1, '{"gig_id": 1, "reason": "new"}')])
+    got = sorted(tuple(r) for r in log.run().collect())
     assert got == [(7, "dispute", "late"), (10, "dispute", "applied"), (10, "dispute", "duplicate"), (11, "dispute", "applied")]
-    assert latest_tables(spark, root, work)["disputes"].count() == 2
+    assert latest_tables(spark, log.root)["disputes"].count() == 2
+
+
+def files_below(folder):
+    return {os.path.join(d, n): os.path.getmtime(os.path.join(d, n)) for d, _, names in os.walk(folder) for n in names}
+
+
+def test_a_version_holds_only_the_ranges_that_changed(spark, tmp_path):
+    # Made-up gigs in ranges of ten ids.
+    root = str(tmp_path)
+    t = golden_tables(spark)
+    gigs = spark.range(1, 101).join(t["gigs"].limit(1).drop("gig_id")).withColumnRenamed("id", "gig_id").select(*t["gigs"].columns)
+    t = t.replace(gigs=gigs)
+    assert versions.write_version(spark, root, 0, t, width=10)["gigs"] == 11
+    changed = gigs.where("gig_id <> 57").withColumn("title", F.when(F.col("gig_id") == 31, "new").otherwise(F.col("title"))).where("gig_id < 100")
+    written = versions.write_version(spark, root, 1, t.replace(gigs=changed), earlier=0, width=10)
+    assert {n: k for n, k in written.items() if k} == {"gigs": 2}
+    assert same_rows(spark_rows(versions.read_version(spark, root, 1)["gigs"]), spark_rows(changed))[0]
+    assert same_rows(spark_rows(versions.read_version(spark, root, 0)["gigs"]), spark_rows(gigs))[0]
+
+
+def test_a_batch_given_again_changes_nothing(spark, tmp_path):
+    # A made-up request, delivered twice under one batch.
+    log = LogFolder(spark, tmp_path, golden_tables(spark))
+    import_tables(spark, log.path, log.root)
+    batch = spark.createDataFrame([command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}')], SCHEMAS["commands"])
+    process_batch(spark, log.root, batch, 1)
+    before = files_below(log.root)
+    process_batch(spark, log.root, batch, 1)
+    assert {k for k in files_below(log.root) if "/stages/" not in k} == set(before)
+    assert all(before[k] == v for k, v in files_below(log.root).items())
