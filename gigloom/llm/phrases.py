@@ -30,7 +30,7 @@ _IN_WORD = ~_PIECE_END & ~np.isin(np.arange(256), [*b" \t"])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-SHARE_WORDS = 4 << 20         # words that one task counts at a time
+SHARE_WORDS = 2 << 20         # words that one task counts at a time
 RANGE_BYTES = 24 << 20        # text behind one range of prefixes
 _LABEL_BITS = 21              # ids of this length: three fit in 64 bits
 
@@ -109,7 +109,7 @@ class Transducer:
             for x in labels:
                 used[x] = True
             place = np.cumsum(used) - 1
-            fields = [place[labels[0]], place[labels[1]], self.pairs[own], arcs, place[labels[2]], self.triples[at]]
+            fields = [np.diff(place[labels[0]], prepend=0), place[labels[1]], self.pairs[own], arcs, place[labels[2]], self.triples[at]]
             blobs = [pack_sorted(self.vocabulary[used]), *map(_pack, fields)]
             lengths = np.array([len(x) for x in blobs], np.int64).tobytes()
             yield int(parts[own[0]]), lengths + b"".join(blobs)
@@ -118,7 +118,8 @@ class Transducer:
     def from_bytes(cls, body: bytes) -> Transducer:
         ends = 56 + np.cumsum(np.frombuffer(body[:56], np.int64))
         blobs = [body[a:b] for a, b in zip(np.r_[56, ends], ends)]
-        return cls(unpack_sorted(blobs[0], np.uint64), *map(_unpack, blobs[1:]))
+        steps, *rest = map(_unpack, blobs[1:])
+        return cls(unpack_sorted(blobs[0], np.uint64), np.cumsum(steps), *rest)
 
     @classmethod
     def union(cls, parts: list[Transducer]) -> Transducer:
