@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigloom.llm.carried import carried, sliced
 from gigloom.llm.hashing import (
     LOWER_CODES, owners, run_steps, running_hash, slabs, span_hashes, text_bytes, word_spans,
 )
@@ -124,15 +125,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_column: str =
                              F.col(item_text_column).cast("string").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = max(1, -(-total // BENCHMARK_BLOCK_BYTES))
-    found = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text_column).cast("string").alias("text"),
-                        F.lit(b"").alias("mask"), F.array().cast("array<string>").alias("items"),
+    row, text, place = carried(docs, keep, text_column)
+    found = docs.select(row, text, F.lit(b"").alias("mask"), F.array().cast("array<string>").alias("items"),
                         F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"))
     schema = found.schema
 
     def against(index):
         def run(batches):
-            for batch in batches:
-                data, offsets = text_bytes(batch.column("text"))
+            for batch, texts in sliced(batches, place):
+                data, offsets = text_bytes(texts)
                 masks, counts, covered, names = [], [], [], []
                 old_masks, old_items = batch.column("mask").to_pylist(), batch.column("items").to_pylist()
                 for a, b in slabs(offsets):

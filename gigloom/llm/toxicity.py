@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gigloom.llm.carried import carried, sliced
 from gigloom.llm.storage import written
 
 WINDOW_WORDS = 6
@@ -61,13 +62,16 @@ def _features(text: str | None, ordinary, toxic) -> np.ndarray:
     return np.r_[np.minimum(1, reached), np.log1p(reached), 10 * reached / (len(gains) + 5), np.log1p(len(gains))]
 
 
-def _with_features(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` has the columns ``row`` and ``text``; the result has ``row`` and ``features``."""
+def _with_features(docs: DataFrame, model: ToxicityModel, place: int | None = None) -> DataFrame:
+    """``docs`` has the columns ``row`` and ``text``; the result has ``row`` and ``features``.
+
+    With ``place``, the text is that column of ``row``.
+    """
 
     def run(batches):
         pair = model.compressors()
-        for batch in batches:
-            found = [_features(text, *pair) for text in batch.column("text").to_pylist()]
+        for batch, texts in sliced(batches, place):
+            found = [_features(text.as_py(), *pair) for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(found, pa.list_(pa.float64()))],
                                              names=["row", "features"])
 
@@ -165,9 +169,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``row`` (the columns of ``keep``, all by default) and ``score``, 0 to 1, of every whole text; null counts as empty."""
-    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text_column).cast("string").alias("text"))
+    row, text, place = carried(docs, keep, text_column)
     total = sum((F.get("features", F.lit(k)) * float(w) for k, w in enumerate(model.weights[:-1])), F.lit(float(model.weights[-1])))
-    return _with_features(rows, model).select("row", (1 / (1 + F.exp(-total))).alias("score"))
+    return _with_features(docs.select(row, text), model, place).select("row", (1 / (1 + F.exp(-total))).alias("score"))
 
 
 def is_held_out(id_column: str = "doc_id"):

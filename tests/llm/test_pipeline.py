@@ -33,3 +33,12 @@ def test_empty_documents(spark, small, tmp_path):
     docs = spark.read.parquet(f"{small}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small).count() == 0
+
+
+def test_other_columns_pass_unchanged_whatever_their_names(spark, small):
+    # Made-up columns named like those that the stages use themselves.
+    names = ["later_copy", "_key", "_group", "_shingles", "row", "others", "score", "digest", "_runs"]
+    docs = spark.read.parquet(f"{small}/documents.parquet").selectExpr("*", *(f"concat('{n}', doc_id) AS {n}" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.written(stage(spark, docs, small), "test")
+    assert docs.count() and docs.where(" OR ".join(f"{n} <> concat('{n}', doc_id)" for n in names)).count() == 0
