@@ -16,21 +16,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gigloom.llm.storage import written
+from gigloom.llm.storage import new_folder, written
 
 BLOCK_ROWS = 100_000
 
 
+def _hypergeometric(draw: np.random.Generator, wanted: int, others: int, n: int) -> int:
+    """How many of ``n`` rows drawn without replacement are among the ``wanted`` ones.
+
+    Inverts the distribution function, built up from the ratios of neighbouring
+    probabilities.  Counts over 12 standard deviations and 50 rows from the mode are
+    left out: no double-precision random number could reach them.
+    """
+    least, most = max(0, n - others), min(wanted, n)
+    if least == most:
+        return least
+    share = wanted / (wanted + others)
+    reach = int(12 * (n * share * (1 - share)) ** 0.5) + 50
+    mode = (n + 1) * (wanted + 1) // (wanted + others + 2)
+    first, last = max(least, mode - reach), min(most, mode + reach)
+    k = np.arange(first, last, dtype=np.float64)
+    steps = np.log(wanted - k) + np.log(n - k) - np.log(k + 1) - np.log(others - n + k + 1)
+    heights = np.r_[0.0, np.cumsum(steps)]
+    below = np.cumsum(np.exp(heights - heights.max()))
+    return first + int(np.searchsorted(below, draw.random() * below[-1], side="right"))
+
+
 def communication_matrix(rows: list[int], n_shards: int, seed: int) -> list[list[int]]:
     """Rows sent from each partition to each shard, for shard sizes at most one apart."""
     draw = np.random.default_rng(seed)
     total = sum(rows)
-    room = np.array([total // n_shards + (k < total % n_shards) for k in range(n_shards)], np.int64)
+    room = [total // n_shards + (k < total % n_shards) for k in range(n_shards)]
     matrix = []
     for n in rows:
-        sent = draw.multivariate_hypergeometric(room, n, method="marginals")
-        room -= sent
-        matrix.append(sent.tolist())
+        sent, others = [], sum(room)
+        for space in room:
+            others -= space
+            sent.append(_hypergeometric(draw, space, others, n - sum(sent)))
+        room = [space - taken for space, taken in zip(room, sent)]
+        matrix.append(sent)
     return matrix
 
 
@@ -67,10 +91,21 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 7) -> DataFr
         "row", "shard", (F.col("first") + F.col("number") - 1).alias("slot"))
 
 
+def write_shards(docs: DataFrame, path: str, n_shards: int, seed: int = 7) -> DataFrame:
+    """Write whole rows into one folder per shard (``shard=0`` and so on) and return them as read back.
+
+    Each file holds a gapless run of slots in order.  The columns of ``docs`` lie in
+    the struct ``row``, so their names can't clash with ``shard`` and ``slot``.
+    """
+    shards = shuffle_into_shards(docs, n_shards, seed).select("row", "slot", "shard")
+    shards.write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return docs.sparkSession.read.schema(shards.schema).parquet(path)
+
+
 def sharded_documents_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard and slot of every document, over eight shards of equal row counts."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs, 8).select(
-        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Write all documents into eight shards of equal row counts and describe each as read back from its shard."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    return write_shards(docs, new_folder(spark, "shards"), 8).select(
+        "row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
