@@ -23,18 +23,26 @@ from gigloom.llm.storage import new_folder, written
 from gigloom.llm.tokens import encoder, vocabulary_path
 
 BLOCK_TOKENS = 1 << 20
-_PLAIN = "part int, before long, n long, doc_ids binary, lengths binary, ids binary"
+_PLAIN = "part int, before long, n long, doc_ids binary, lengths binary, ids binary, counts binary"
 _BLOCKS = ("first_token long, n_tokens long, doc_ids binary, lengths binary, words binary, states binary, "
            "places binary, crc32 long")
 
 
 def _tokenised(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """Plain ids in blocks of whole documents, in order within each part."""
+    """Plain ids in blocks of whole documents, in order within each part.
+
+    The last row of a part holds no ids but ``counts``: the occurrences of each id in the part.
+    """
+    schema = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n", pa.int64()), ("doc_ids", pa.binary()),
+                        ("lengths", pa.binary()), ("ids", pa.binary()), ("counts", pa.binary())])
 
     def run(batches):
-        part, before = TaskContext.get().partitionId(), 0
+        part, before, counts = TaskContext.get().partitionId(), 0, np.zeros(0, np.int64)
         for batch in batches:
             ids, offsets = encoder(vocabulary).encode(batch.column("text"), end_id)
+            seen = np.bincount(ids, minlength=len(counts))
+            seen[:len(counts)] += counts
+            counts = seen
             keys = batch.column("id").to_numpy(zero_copy_only=False)
             first = 0
             while first < len(keys):
@@ -44,10 +52,10 @@ def _tokenised(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{
                     "part": part, "before": before, "n": n, "doc_ids": keys[first:last].tobytes(),
                     "lengths": np.diff(offsets[first:last + 1]).tobytes(),
-                    "ids": ids[offsets[first]:offsets[last]].astype(np.uint32).tobytes()}],
-                    pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n", pa.int64()),
-                               ("doc_ids", pa.binary()), ("lengths", pa.binary()), ("ids", pa.binary())]))
+                    "ids": ids[offsets[first]:offsets[last]].astype(np.uint32).tobytes()}], schema)
                 before, first = before + n, last
+        if len(counts):
+            yield pa.RecordBatch.from_pylist([{"part": part, "before": before, "n": 0, "counts": counts.tobytes()}], schema)
 
     return docs.mapInArrow(run, _PLAIN)
 
@@ -56,17 +64,14 @@ def _token_counts(plain: DataFrame) -> np.ndarray:
     """Occurrences of each id in the whole corpus; the result has one entry per vocabulary item."""
 
     def run(batches):
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for blob in batch.column("ids"):
-                counts = np.bincount(np.frombuffer(blob.as_buffer(), np.uint32))
-                if len(counts) > len(total):
-                    counts, total = total, counts
-                total[:len(counts)] += counts
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
-
-    rows = plain.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow()
+            for blob in batch.column("counts"):
+                counts = np.frombuffer(blob.as_buffer(), np.int64)
+                seen = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["token", "n"])
+
+    rows = plain.where("counts IS NOT NULL").select("counts").mapInArrow(run, "token long, n long")
+    rows = rows.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     tokens, n = rows.column("token").to_numpy(), rows.column("n").to_numpy()
     counts = np.zeros(int(tokens.max()) + 1 if len(tokens) else 1, np.int64)
     counts[tokens] = n
@@ -106,7 +111,7 @@ def write_archive(docs: DataFrame, path: str, vocabulary: str, end_id: int, id_c
                                ("lengths", pa.binary()), ("words", pa.binary()), ("states", pa.binary()),
                                ("places", pa.binary()), ("crc32", pa.int64())]))
 
-    plain.mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks")
+    plain.where("counts IS NULL").drop("counts").mapInArrow(run, _BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(frequencies.tobytes(),)], "frequencies binary").coalesce(1).write.parquet(f"{path}/frequencies")
 
 

@@ -9,6 +9,7 @@ a bounded cache, and only unknown ones reach the tokenizer.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from gigloom.llm.hashing import slabs
 
 CACHED_WORDS = 400_000
 SLAB_BYTES = 8 << 20
+# Words encoded in one text; the tokenizer takes longer per word in long texts.
+GROUP_WORDS = 100
 _CUT = "\x01"
 _END = "\x02"
 # Two white-space characters in a row, where a tokenizer that keeps spaces may join them.
@@ -38,13 +41,15 @@ def ragged_take(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Token ids of texts, equal to those of encoding each text whole, special tokens' names being ordinary text."""
+    """Token ids of texts, equal to those of encoding each text whole; the name of a special token gives its id."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = self._ids(" a") != self._ids("a")
+        # Texts that are not read word by word: a special token's name may stand anywhere, also across words.
+        names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.direct = "|".join([_DIRECT if self.keeps_spaces else f"[{_CUT}{_END}]", *names])
         self.end_ids = self._ids(f"\n{_END}\n") if self.keeps_spaces else self._ids(_END)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.codes: dict[str, int] = {}
@@ -75,9 +80,9 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode unknown words, many in one text with a mark after each."""
         gap = f"\n{_END}\n" if self.keeps_spaces else f" {_END} "
-        groups = [words[k:k + 2000] for k in range(0, len(words), 2000)]
-        encoded = self.tokenizer.encode_batch_fast([gap.join(g) + gap for g in groups], add_special_tokens=False)
-        flat = np.concatenate([np.asarray(e.ids, self.dtype) for e in encoded])
+        groups = (words[k:k + GROUP_WORDS] for k in range(0, len(words), GROUP_WORDS))
+        flat = np.concatenate([np.asarray(
+            self.tokenizer.encode_batch_fast([gap.join(g) + gap], add_special_tokens=False)[0].ids, self.dtype) for g in groups])
         # The mark's own id stands nowhere else, as words that hold the mark are encoded apart.
         middle = self.end_ids[len(self.end_ids) // 2]
         margin = len(self.end_ids) // 2
@@ -114,7 +119,7 @@ class TextEncoder:
 
     def _slab(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of each."""
-        direct = pc.match_substring_regex(texts, _DIRECT if self.keeps_spaces else f"[{_CUT}{_END}]").to_numpy(False)
+        direct = pc.match_substring_regex(texts, self.direct).to_numpy(False)
         if not direct.any():
             ids, offsets = self._by_words(texts)
             return ids, np.diff(offsets)

@@ -3,6 +3,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from gigloom.llm import packing, token_archive
 from gigloom.llm.range_coder import FrequencyTable, scaled_frequencies
@@ -10,11 +11,11 @@ from gigloom.llm.tokens import TextEncoder, vocabulary_path
 
 # Made-up texts with awkward white space, marks, repeats and letters of several scripts.
 TEXTS = ["", None, " a", "a ", "a  b", "\n", "\n\n", "a\nb", "a \n b", "don't  it's", "\x01x", "x\x02 y", "a  b",
-         "a\tb c", "<|endoftext|> x", " ̈a é", "١٢ 3.5 ,", "ΑΣ Σ", "\r\n x", "same words same words", "word " * 5000]
+         "a\tb c", "<|endoftext|> x", "x<|startoftext|>y <|endoftext|", " ̈a é", "١٢ 3.5 ,", "ΑΣ Σ", "\r\n x", "same words same words", "word " * 5000]
 
 
 def ids_of(path, text):
-    tokenizer = TextEncoder(path).tokenizer
+    tokenizer = Tokenizer.from_file(path)
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
