@@ -26,6 +26,8 @@ _CUT = "\x01"
 _END = "\x02"
 # Two white-space characters in a row, where a tokenizer that keeps spaces may join them.
 _SPACE = r"[\t\n\v\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# A comma or full stop that ends a word; behind a letter or digit, tokenizers always part it from the word.
+_WORD_END = r"([\pL\pN])([.,][ \n])"
 _DIRECT = f"{_SPACE}{_SPACE}|[{_CUT}{_END}]"
 
 
@@ -47,9 +49,10 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.keeps_spaces = self._ids(" a") != self._ids("a")
+        self.folds_case = self._ids("A") == self._ids("a")
         # Texts that are not read word by word: a special token's name may stand anywhere, also across words.
         names = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.direct = "|".join([_DIRECT if self.keeps_spaces else f"[{_CUT}{_END}]", *names])
+        self.direct = "|".join([_DIRECT if self.keeps_spaces else f"[{_CUT}{_END}]", *(f"(?i:{name})" for name in names)])
         self.end_ids = self._ids(f"\n{_END}\n") if self.keeps_spaces else self._ids(_END)
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.codes: dict[str, int] = {}
@@ -95,6 +98,10 @@ class TextEncoder:
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.codes) > CACHED_WORDS:
             self._trim()
+        texts = pc.replace_substring_regex(texts, _WORD_END, f"\\1{_CUT if self.keeps_spaces else ' '}\\2")
+        if self.folds_case:
+            # Only after a replacement: of a slice whose offsets don't begin at zero, this function spoils the offsets.
+            texts = pc.ascii_lower(texts)
         if self.keeps_spaces:
             texts = pc.replace_substring(pc.replace_substring(texts, " ", f"{_CUT} "), "\n", f"{_CUT}\n{_CUT}")
             parts = pc.split_pattern(texts, _CUT)

@@ -11,7 +11,8 @@ from gigloom.llm.tokens import TextEncoder, vocabulary_path
 
 # Made-up texts with awkward white space, marks, repeats and letters of several scripts.
 TEXTS = ["", None, " a", "a ", "a  b", "\n", "\n\n", "a\nb", "a \n b", "don't  it's", "\x01x", "x\x02 y", "a  b",
-         "a\tb c", "<|endoftext|> x", "x<|startoftext|>y <|endoftext|", " ̈a é", "١٢ 3.5 ,", "ΑΣ Σ", "\r\n x", "same words same words", "word " * 5000]
+         "a\tb c", "<|endoftext|> x", "x<|startoftext|>y <|endoftext|", "<|ENDOFTEXT|> X",
+         "One, two. (Three), 4, it's. A., b?, e\u0301, I\u0307, ...\nEnd.\n.", " ̈a é", "١٢ 3.5 ,", "ΑΣ Σ", "\r\n x", "same words same words", "word " * 5000]
 
 
 def ids_of(path, text):
@@ -27,6 +28,13 @@ def test_encoder_equals_whole_texts(name):
         assert ids[offsets[k]:offsets[k + 1]].tolist() == ids_of(path, text) + [7]
 
 
+def test_encoder_reads_slices():
+    path = vocabulary_path("word_bpe_49k.json")
+    column = pa.array(["First, ONE.", "Second two", None, "Third, Three."]).slice(1)
+    ids, offsets = TextEncoder(path).encode(column)
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(path, text) for text in column.to_pylist()]
+
+
 @pytest.mark.parametrize("size", [0, 1, 5, 1000, 300_000])
 def test_coder_round_trip_from_any_checkpoint(size):
     ids = (np.random.default_rng(1).pareto(1, size) * 3).astype(np.int64) % 5000
