@@ -32,13 +32,24 @@ def classify_commands(commands: DataFrame) -> DataFrame:
     )
 
 
+# From the end of the last match on: anything but numbers, with whole strings in it, then one number.
+_NEXT_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def decoded_accepted(classified: DataFrame) -> DataFrame:
-    """Accepted commands with every body field decoded; numeric fields keep their text."""
+    """Accepted commands with every body field decoded.
+
+    A number keeps the text that was sent, such as 35.00 or 1.50e1: JSON readers
+    would shorten it, so it is read from a body whose numbers are put in quotes.
+    """
     acc = decode_body(classified.where("accepted").drop("reason", "accepted"), BODY_FIELDS)
-    keep = ["seq", "ts", "action", "actor_id"]
+    acc = acc.withColumn("quoted", F.try_parse_json(F.regexp_replace("body", F.lit(_NEXT_NUMBER), F.lit('$1"$2"'))))
+    columns = ["seq", "ts", "action", "actor_id"]
     for f in BODY_FIELDS:
-        keep += [f"{f}__kind", f"{f}__text"]
-    return acc.select(*keep)
+        sent = F.try_variant_get("quoted", F.lit(f"$.{f}"), "string")
+        text = F.when(F.col(f"{f}__kind") == "number", sent).otherwise(F.col(f"{f}__text"))
+        columns += [f"{f}__kind", text.alias(f"{f}__text")]
+    return acc.select(*columns)
 
 
 def rejects(classified: DataFrame) -> DataFrame:
