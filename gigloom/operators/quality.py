@@ -2,7 +2,9 @@
 
 Every check returns violations as (table_name, row_key, rule, column_name).
 The per-table checks make one pass over each table and emit all of a row's
-violations with a single ``explode``.
+violations with a single ``explode``.  Checks that bring equal keys together
+cut a table into parts of ``PART_ROWS`` rows: sorted ids compress so well that
+parts sized by their bytes would hold a whole table in one task.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from gigloom.schemas import (
 
 Tables = Mapping[str, DataFrame]
 
+PART_ROWS = 1 << 19
+# Targets of this many rows or fewer are sent to every task of a reference check.
+SMALL_TARGET = 50_000
+
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name")
 
 # Well-formed account email: local part of 1 to 64 letters, digits or . _ % + -
@@ -44,6 +50,28 @@ def row_key(table: str) -> Column:
     return F.concat_ws(",", *[F.col(k).cast("string") for k in PRIMARY_KEYS[table]])
 
 
+def _row_counts(t: Tables) -> dict[str, int]:
+    """Rows of each table, read from the file footers."""
+    counts = _union([t[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("name"), "n") for n in MARKET_TABLES])
+    return {r.name: r.n for r in counts.collect()}
+
+
+def _parts(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` with equal keys in one part, and about ``PART_ROWS`` of its ``rows`` in each."""
+    return df.repartition(-(-rows // PART_ROWS) or 1, *keys)
+
+
+def _without_target(src: DataFrame, targets: DataFrame, col: str, src_rows: int, target_rows: int) -> DataFrame:
+    """Rows of ``src`` whose ``col`` is not among ``targets``.
+
+    Only the targets are held in memory, so a value shared by many rows costs nothing.
+    """
+    if target_rows <= SMALL_TARGET:
+        return src.join(F.broadcast(targets), col, "left_anti")
+    rows = max(src_rows, target_rows)
+    return _parts(src, rows, col).join(_parts(targets, rows, col).hint("shuffle_hash"), col, "left_anti")
+
+
 def _violations(df: DataFrame, table: str, checks: list[tuple[Column, str, str]]) -> DataFrame:
     if not checks:
         return _empty(df)
@@ -132,7 +160,9 @@ def check_domains(t: Tables, form_rules: bool = True) -> DataFrame:
     and, with ``form_rules``, money below 1.00, batch outside 2020-2030 and gigs without skills."""
     parts = [_violations(t[table], table, domain_rules(table, form_rules)) for table in MARKET_TABLES]
     if form_rules:
-        bare = t["gigs"].join(t["gig_skill_required"].select("gig_id"), "gig_id", "left_anti")
+        n = _row_counts(t)
+        bare = _without_target(t["gigs"].select("gig_id"), t["gig_skill_required"].select("gig_id"), "gig_id",
+                               n["gigs"], n["gig_skill_required"])
         parts.append(bare.select(
             F.lit("gigs").alias("table_name"), row_key("gigs").alias("row_key"),
             F.lit("no_skill").alias("rule"), F.lit("skill_id").alias("column_name"),
@@ -150,16 +180,18 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def check_unique(t: Tables) -> DataFrame:
     """Key values held by two or more rows, over the primary and unique keys (identical rows included)."""
     parts = []
+    n = _row_counts(t)
     keys = [(table, PRIMARY_KEYS[table]) for table in MARKET_TABLES] + UNIQUE_KEYS
     for table, cols in keys:
         exprs = [
-            (F.lower(F.col(c)) if c in CASE_INSENSITIVE_KEYS else F.col(c).cast("string")).alias(f"k{i}")
+            (F.lower(F.col(c)) if c in CASE_INSENSITIVE_KEYS else F.col(c)).alias(f"k{i}")
             for i, c in enumerate(cols)
         ]
-        dup = t[table].groupBy(*exprs).count().where(F.col("count") > 1)
+        names = [f"k{i}" for i in range(len(cols))]
+        dup = _parts(t[table].select(*exprs), n[table], *names).groupBy(*names).count().where(F.col("count") > 1)
         parts.append(dup.select(
             F.lit(table).alias("table_name"),
-            F.concat_ws(",", *[F.col(f"k{i}") for i in range(len(cols))]).alias("row_key"),
+            F.concat_ws(",", *[F.col(k).cast("string") for k in names]).alias("row_key"),
             F.lit("duplicate_key").alias("rule"),
             F.lit(",".join(cols)).alias("column_name"),
         ))
@@ -169,10 +201,11 @@ def check_unique(t: Tables) -> DataFrame:
 def check_foreign_keys(t: Tables) -> DataFrame:
     """Rows whose non-NULL reference matches no row of its target (a NULL resolver is valid)."""
     parts = []
+    n = _row_counts(t)
     for table, col, target, target_col in FOREIGN_KEYS:
-        src = t[table].where(F.col(col).isNotNull())
+        src = t[table].select(*dict.fromkeys([*PRIMARY_KEYS[table], col])).where(F.col(col).isNotNull())
         targets = t[target].select(F.col(target_col).alias(col)).where(F.col(col).isNotNull())
-        orphans = src.join(targets, col, "left_anti")
+        orphans = _without_target(src, targets, col, n[table], n[target])
         parts.append(orphans.select(
             F.lit(table).alias("table_name"), row_key(table).alias("row_key"),
             F.lit("orphan").alias("rule"), F.lit(col).alias("column_name"),
