@@ -28,7 +28,8 @@ def _month_number(name: Column) -> Column:
 
 def _date_of(y: Column, m: Column, d: Column) -> Column:
     text = F.concat_ws("-", F.lpad(y, 4, "0"), F.lpad(m.cast("string"), 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(m > 0, F.try_to_date(text, "yyyy-MM-dd"))
+    # A cast reads these digits several times faster than a date pattern, but it knows a year 0.
+    return F.when((m > 0) & (y != "0000"), text.try_cast("date"))
 
 
 def parse_deadline(text: Column) -> Column:

@@ -103,7 +103,9 @@ def reserve_ids(t: Tables, action: str, cmds: DataFrame, table: str, id_col: str
     The ranking reads only the distinct seqs of the action straight from the
     log, so it does not recompute the checks that produced ``cmds``.
     """
-    seqs = t["commands"].where(F.col("action") == action).select("seq").distinct()
+    seqs = t["commands"].where(F.col("action") == action).select("seq")
+    if "commands" not in t.single:
+        seqs = seqs.distinct()
     ranked = rank_by(seqs, "seq", "__rank")
     ids = ranked.select("seq", (_last_id(t, table, id_col) + F.col("__rank")).alias(out_col))
     return cmds.join(ids, "seq")
@@ -163,7 +165,11 @@ def register_users(t: Tables) -> Result:
 # ---------------------------------------------------------------- gigs
 
 def _skill_checks(t: Tables, cmds: DataFrame, present: Column) -> DataFrame:
-    """Flag commands whose positive skill ids name an unknown skill, or repeat one."""
+    """Flag commands whose positive skill ids name an unknown skill, or repeat one.
+
+    The commands are checkpointed first: they are read twice here, and should not be decoded twice.
+    """
+    cmds = checkpointed(cmds)
     ids = cmds.where(present & skills_valid()).select("seq", F.explode(positive_skill_ids()).alias("skill_id"))
     unknown = ids.join(t["skills"].select("skill_id"), "skill_id", "left_anti").select("seq").distinct()
     ids_arr = positive_skill_ids()
@@ -189,7 +195,7 @@ def create_gigs(t: Tables) -> Result:
         ("unknown_reference", F.col("skill_unknown")),
         ("duplicate", F.col("skill_repeat") | F.coalesce("id_taken", F.lit(False))),
     )
-    cmds = cmds.withColumn("reason", reason)
+    cmds = checkpointed(cmds.withColumn("reason", reason).withColumn("new_deadline", deadline))
     with_id = cmds.where(F.col("new_id_value").isNotNull())
     without = cmds.where(F.col("new_id_value").isNull()).withColumn("__k", F.lit(None).cast("long"))
     with_id = first_wins(with_id.withColumn("__k", F.col("new_id_value")), ["__k"], "duplicate")
@@ -207,7 +213,7 @@ def create_gigs(t: Tables) -> Result:
     added = done.select(
         F.col("new_gig_id").alias("gig_id"), F.col("actor_id").alias("client_id"),
         text("title").alias("title"), text("description").alias("description"),
-        money_of("budget").alias("budget"), deadline.alias("deadline"), F.lit("Open").alias("status"),
+        money_of("budget").alias("budget"), F.col("new_deadline").alias("deadline"), F.lit("Open").alias("status"),
         F.col("ts").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("submitted_at"),
         F.lit(None).cast("timestamp_ntz").alias("completed_at"),
     )

@@ -35,6 +35,8 @@ def decoded_commands(t: Tables, actions: tuple[str, ...] | list[str], fields) ->
     from gigloom.functions.body import decode_body
 
     rows = t["commands"].where(F.col("action").isin(*actions))
+    if "commands" in t.single:
+        return decode_body(rows, fields).drop("body")
     # By seq alone: a filter on decoded fields would otherwise move below and parse the body again.
     return decode_body(rows, fields).drop("body").dropDuplicates(["seq"])
 

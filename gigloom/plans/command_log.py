@@ -19,15 +19,36 @@ from gigloom.sources.commands import classify_commands
 from gigloom.sources.tables import Tables, load_tables, read_table, write_tables
 
 
+OTHER_ACTIONS = "(other)"
+
+
+def filed_log(commands: DataFrame) -> DataFrame:
+    """``commands`` with each seq once, written in one folder per known action (column ``filed``).
+
+    Every step of applying a log reads the requests of one action, and so only their folder.
+    """
+    filed = F.when(F.col("action").isin(*ACTIONS), F.col("action")).otherwise(F.lit(OTHER_ACTIONS))
+    return checkpointed(commands.dropDuplicates(["seq"]).withColumn("filed", filed), "filed")
+
+
+def with_requests(t: Tables, log: DataFrame) -> Tables:
+    """The tables ``t`` with the requests of known actions of a ``filed_log``."""
+    known = log.where(F.col("filed") != OTHER_ACTIONS).select("seq", "ts", F.col("filed").alias("action"), "actor_id", "body")
+    out = t.replace(commands=known)
+    out.single |= {"commands"}
+    return out
+
+
 def apply_log(t: Tables, commands: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Apply ``commands`` to the tables ``t``; returns (outcome per seq, new tables)."""
-    # Classified once and written, so the steps do not each read and classify the raw log again.
-    verdicts = checkpointed(classify_commands(commands).select("seq", "ts", "action", "actor_id", "body", "reason"))
-    known_action = F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False))
-    unknown = verdicts.where(~known_action).select("seq", "action", F.col("reason").alias("outcome"))
-    known = verdicts.where(known_action).select("seq", "ts", "action", "actor_id", "body")
-    outcomes, tables = apply_in_order(t.replace(commands=known))
-    return unknown.unionByName(outcomes), tables
+    return apply_filed_log(t, filed_log(commands))
+
+
+def apply_filed_log(t: Tables, log: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """``apply_log`` for requests that ``filed_log`` wrote."""
+    unknown = classify_commands(log.where(F.col("filed") == OTHER_ACTIONS).drop("filed"))
+    outcomes, tables = apply_in_order(with_requests(t, log))
+    return unknown.select("seq", "action", F.col("reason").alias("outcome")).unionByName(outcomes), tables
 
 
 def apply_command_log(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:

@@ -63,15 +63,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
-def checkpointed(df):
+def checkpointed(df, partition_by: str | None = None):
     """Write ``df`` once to a new folder under the shared output root and continue from the files.
 
     Used where several outputs derive from one expensive intermediate result:
     each output reads the written copy instead of recomputing it, and a lost
     executor re-reads files instead of replaying the whole lineage.  (An RDD
     checkpoint would compute the data twice unless it were also cached.)
+    With ``partition_by``, a reader of some values of that column skips the rest.
     """
     spark = df.sparkSession
     path = os.path.join(output_root(spark), "stages", uuid.uuid4().hex)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)

@@ -18,15 +18,16 @@ class Tables(dict):
     """Named DataFrames of one version of the marketplace, loaded lazily by name.
 
     ``issued`` may name the last id given out per table, where earlier requests took ids
-    that no stored row shows any more.
+    that no stored row shows any more.  ``single`` names tables known to hold each row once.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, frames: Mapping[str, DataFrame] | None = None,
-                 issued: Mapping[str, int] | None = None):
+                 issued: Mapping[str, int] | None = None, single: Iterable[str] = ()):
         super().__init__(frames or {})
         self.spark = spark
         self.folder = folder
         self.issued = dict(issued or {})
+        self.single = frozenset(single)
 
     def __missing__(self, name: str) -> DataFrame:
         if self.folder is None:
@@ -37,7 +38,7 @@ class Tables(dict):
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new version with some tables swapped; the rest still come from the same folder."""
-        out = Tables(self.spark, self.folder, dict(self), self.issued)
+        out = Tables(self.spark, self.folder, dict(self), self.issued, self.single - frames.keys())
         out.update(frames)
         return out
 
