@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gigloom.functions.dates import micros
 from gigloom.operators.conform import last_gig_id
-from gigloom.plans.command_log import apply_log
+from gigloom.plans.command_log import apply_filed_log, filed_log, with_requests
 from gigloom.schemas import MARKET_TABLES, PRIMARY_KEYS, SCHEMAS
 from gigloom.session import checkpointed, new_run_dir
 from gigloom.sources.tables import Tables, load_tables
@@ -82,7 +82,7 @@ def process_batch(spark: SparkSession, root: str, batch: DataFrame, version: int
     versions = [v for v in versions if v < version]
     state = _read_state(spark, root, versions[-1])
     held = spark.read.schema(SCHEMAS["commands"]).parquet(os.path.join(version_folder(root, versions[-1]), "held"))
-    requests = checkpointed(batch.select(*held.columns).unionByName(held).distinct())
+    requests = filed_log(batch.select(*held.columns).unionByName(held))
 
     applied = state["applied"]
     state["newest"] = max(state["newest"], requests.agg(F.max(micros(F.col("ts")))).first()[0] or -1)
@@ -94,16 +94,17 @@ def process_batch(spark: SparkSession, root: str, batch: DataFrame, version: int
     tables = read_version(spark, root, versions[-1])
     tables.issued = {name: last for name, last in state.items() if name in MARKET_TABLES}
     if frontier > applied:
-        judged, changed = apply_log(tables, ready)
+        judged, changed = apply_filed_log(tables, ready)
         outcomes = outcomes.unionByName(judged.select("seq", "action", "outcome"))
-        taken = {r.action: r.n for r in ready.groupBy("action").agg(F.count_distinct("seq").alias("n")).collect()}
+        taken = {r.filed: r["count"] for r in ready.groupBy("filed").count().collect()}
         state |= {name: state[name] + taken.get(action, 0) for name, action in ID_REQUESTS.items()}
-        state["gigs"] = last_gig_id(tables.replace(commands=ready))
+        state["gigs"] = last_gig_id(with_requests(tables, ready))
         state["applied"] = frontier
-        tables = Tables(spark, frames=changed)
+        # Written once: a version reads each table for its checksums and again for the ranges to store.
+        tables = Tables(spark, frames={name: checkpointed(df) for name, df in changed.items()})
     folder = version_folder(root, version)
     outcomes.write.mode("overwrite").parquet(os.path.join(folder, "outcomes"))
-    requests.where(F.col("seq") > frontier).write.mode("overwrite").parquet(os.path.join(folder, "held"))
+    requests.where(F.col("seq") > frontier).drop("filed").write.mode("overwrite").parquet(os.path.join(folder, "held"))
     write_version(spark, root, version, tables, versions[-1])
     state["transactions"] = max(state["transactions"], *_highest(tables, ["transactions"]).values())
     _write_state(spark, root, version, state)

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gigloom.operators import changes
-from gigloom.plans.command_log import apply_log
+from gigloom.plans.command_log import apply_log, filed_log
 from gigloom.schemas import MARKET_TABLES, SCHEMAS
 from gigloom.sources.tables import load_tables, read_table, table_path
+from gigloom.streaming import command_log as command_stream
 from gigloom.streaming import versions
 from gigloom.streaming.command_log import import_tables, latest_tables, process_batch, run_command_stream
 from tests import sequential as S
@@ -175,3 +176,28 @@ def test_a_batch_given_again_changes_nothing(spark, tmp_path):
     process_batch(spark, log.root, batch, 1)
     assert {k for k in files_below(log.root) if "/stages/" not in k} == set(before)
     assert all(before[k] == v for k, v in files_below(log.root).items())
+
+
+def test_a_batch_computes_each_table_once(spark, tmp_path, monkeypatch):
+    # A made-up request; what a version stores is read from files, not worked out for each of its passes.
+    given = {}
+
+    def write(spark, root, version, tables, *earlier):
+        given[version] = tables
+        return versions.write_version(spark, root, version, tables, *earlier)
+
+    monkeypatch.setattr(command_stream, "write_version", write)
+    log = LogFolder(spark, tmp_path, golden_tables(spark))
+    log.add([command(10, "dispute", 1, '{"gig_id": 2, "reason": "late work"}')])
+    log.run()
+    plans = {name: df._jdf.queryExecution().optimizedPlan().toString() for name, df in given[1].items()}
+    assert set(plans) == set(MARKET_TABLES)
+    assert not [name for name, plan in plans.items() if "Join" in plan]
+
+
+def test_filed_log_holds_each_request_once(spark):
+    # Made-up requests, one of them delivered twice.
+    cmds = [command(1, "dispute", 1, "{}"), command(1, "dispute", 1, "{}"), command(2, "Dispute", 1, "{}"), command(3, "", 1, "{}")]
+    log = filed_log(spark.createDataFrame(cmds, SCHEMAS["commands"]))
+    assert sorted((r.seq, r.action, r.filed) for r in log.collect()) == [
+        (1, "dispute", "dispute"), (2, "Dispute", "(other)"), (3, "", "(other)")]
