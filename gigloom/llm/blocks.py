@@ -102,11 +102,17 @@ class Block:
 
 def distinct_keys(keys: np.ndarray, docs: np.ndarray):
     """Distinct keys in ascending order, and the least and greatest document (by place in the block) of each."""
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], docs[order]
-    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
-    if not len(firsts):
+    if not len(keys):
         return keys, docs, docs
+    spare = min(63, 64 - int(keys.max()).bit_length())
+    if int(docs.max()) >> spare == 0:
+        # Key and document fit into one number, and sorting numbers is much faster than ordering two arrays.
+        both = np.sort(keys << np.uint64(spare) | docs.astype(np.uint64))
+        keys, docs = both >> np.uint64(spare), (both & np.uint64((1 << spare) - 1)).astype(docs.dtype)
+    else:
+        order = np.argsort(keys, kind="stable")
+        keys, docs = keys[order], docs[order]
+    firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return keys[firsts], np.minimum.reduceat(docs, firsts), np.maximum.reduceat(docs, firsts)
 
 

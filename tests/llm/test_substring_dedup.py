@@ -1,6 +1,8 @@
 import hashlib
 
-from gigloom.llm import substring_dedup
+import numpy as np
+
+from gigloom.llm import blocks, substring_dedup
 
 
 def brute_force(rows, length):
@@ -45,3 +47,15 @@ def test_whole_characters_stay_valid(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.remaining_texts(docs).count() == 0
+
+
+def test_distinct_keys_of_any_width():
+    rng = np.random.default_rng(3)
+    for width in (0, 1, 20, 40, 63, 64):
+        keys = rng.integers(0, 1 << width, 500, dtype=np.uint64, endpoint=False) if width else np.zeros(500, np.uint64)
+        keys = rng.choice(keys[:200], 500)
+        docs = rng.integers(0, 3000, 500)
+        found = [x.tolist() for x in blocks.distinct_keys(keys, docs)]
+        assert found[0] == sorted(set(keys.tolist()))
+        for key, least, most in zip(*found):
+            assert (least, most) == (docs[keys == key].min(), docs[keys == key].max())
