@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gigloom.llm.hashing import text_bytes
+from gigloom.llm.storage import release_unused_memory
 
 BLOCK_BYTES = 12 << 20
 NO_ID = np.iinfo(np.int64).max
@@ -107,11 +108,17 @@ def distinct_keys(keys: np.ndarray, docs: np.ndarray):
     spare = min(63, 64 - int(keys.max()).bit_length())
     if int(docs.max()) >> spare == 0:
         # Key and document fit into one number, and sorting numbers is much faster than ordering two arrays.
-        both = np.sort(keys << np.uint64(spare) | docs.astype(np.uint64))
-        keys, docs = both >> np.uint64(spare), (both & np.uint64((1 << spare) - 1)).astype(docs.dtype)
+        both = keys << np.uint64(spare)
+        np.bitwise_or(both, docs, out=both, dtype=np.uint64, casting="unsafe")
+        both.sort()
+        keys = both >> np.uint64(spare)
+        both &= np.uint64((1 << spare) - 1)
+        docs = both.astype(docs.dtype)
+        del both
     else:
         order = np.argsort(keys, kind="stable")
         keys, docs = keys[order], docs[order]
+        del order
     firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     return keys[firsts], np.minimum.reduceat(docs, firsts), np.maximum.reduceat(docs, firsts)
 
@@ -179,6 +186,7 @@ def per_block(pieces: DataFrame, work: Callable[[int, Block], pa.Table], schema:
     """Apply ``work`` to each block."""
 
     def run(table: pa.Table) -> pa.Table:
+        release_unused_memory()
         return work(table.column("block")[0].as_py(), Block(table))
 
     return pieces.groupBy("block").applyInArrow(run, schema)
@@ -189,6 +197,7 @@ def per_answered_block(pieces: DataFrame, replies: DataFrame, work: Callable[[in
     """Apply ``work`` to each block and the answers it got."""
 
     def run(table: pa.Table, got: pa.Table) -> pa.Table:
+        release_unused_memory()
         return work(table.column("block")[0].as_py(), Block(table), got)
 
     return pieces.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(run, schema)

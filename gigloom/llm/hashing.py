@@ -74,7 +74,11 @@ def running_sum(codes: np.ndarray) -> np.ndarray:
 
 
 def running_hash(data: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    return running_sum(codes[data])
+    # In place, as running_sum() would be over codes[data].
+    total = np.zeros(len(data) + 1, np.uint64)
+    total[1:] = codes[data]
+    total[1:] *= _power("up", len(total))[:len(data)]
+    return np.cumsum(total, out=total)
 
 
 def span_hashes(running: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gigloom.llm.hashing import LOWER_CODES, running_hash, slabs, span_hashes, text_bytes, word_spans
+from gigloom.llm.storage import release_unused_memory
 from gigloom.llm.tokens import encoder, ragged_take, vocabulary_path
 
 DIMENSIONS = 3
@@ -132,6 +133,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, id_column: str
                 ids, offsets = encoder(vocabulary).encode(part.column("text"), end_id)
                 yield packer.add(part.column("id").to_numpy(zero_copy_only=False), offsets, ids)
         yield packer.add(np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(0, np.uint32), last=True)
+        release_unused_memory()
 
     # The id splits ties: many copies of one text share a place on the curve.
     return (rows.mapInArrow(add_keys, "id long, text string, curve long").repartitionByRange("curve", "id")

@@ -37,7 +37,8 @@ def _slab(block: Block, a: int, b: int):
     offsets = block.offsets[a:b + 1] - block.offsets[a]
     data = block.data[block.offsets[a]:block.offsets[b]]
     doc = owners(offsets).astype(np.int32)
-    left = (offsets[1:][doc] - np.arange(len(data))).astype(np.int32)
+    left = offsets[1:].astype(np.int32)[doc]
+    left -= np.arange(len(data), dtype=np.int32)
     return offsets, data, doc, left
 
 
@@ -73,14 +74,17 @@ def _candidates(block: Block, got: pa.Table, length: int, bits: int):
             seen[at[keys[place] == hashes] + 1] = 1
         np.cumsum(seen, out=seen)
         near = np.flatnonzero((seen[COVER_PERIOD:-1] > seen[:len(doc)]) & (left >= length))
-        yield a, near, doc[near] + a, span_hashes(running, near, near + length)
+        yield a, near.astype(np.int32), doc[near] + np.int32(a), span_hashes(running, near, near + length)
 
 
 def _strings(block: Block, got: pa.Table, length: int, bits: int):
-    found = list(_candidates(block, got, length, bits))
-    docs = np.concatenate([np.zeros(0, np.int64), *(x[2] for x in found)])
-    keys = np.concatenate([np.zeros(0, np.uint64), *(x[3] for x in found)])
-    return found, docs, keys
+    """The candidates of all slabs: each slab's first document and positions, then documents and hashes in a row."""
+    slabs_, docs, keys = [], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+    for a, at, doc, hashes in _candidates(block, got, length, bits):
+        slabs_.append((a, at))
+        docs.append(doc)
+        keys.append(hashes)
+    return slabs_, np.concatenate(docs), np.concatenate(keys)
 
 
 def _runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,12 +123,16 @@ def remaining_texts(docs: DataFrame, length: int = 50, id_column: str = "doc_id"
         distinct, least, _ = distinct_keys(keys, places)
         earlier = answered_bits(got, 1)
         gone = np.zeros(len(block.data) + 1, np.int32)
-        for a, at, doc, hashes in found:
-            place = np.searchsorted(distinct, hashes)
-            at = at[earlier[place] | (block.ids[doc] > block.ids[least[place]])] + block.offsets[a]
+        first = 0
+        for a, at in found:
+            own = slice(first, first + len(at))
+            first += len(at)
+            place = np.searchsorted(distinct, keys[own])
+            at = at[earlier[place] | (block.ids[places[own]] > block.ids[least[place]])] + block.offsets[a]
             gone[at] += 1
             gone[at + length] -= 1
-        gone = np.cumsum(gone[:-1]) > 0
+        del found, places, keys, distinct, least, earlier
+        gone = np.cumsum(gone, out=gone)[:-1] > 0
         rows = []
         for k in range(len(block)):
             a, b = block.offsets[k], block.offsets[k + 1]

@@ -1,6 +1,9 @@
 import hashlib
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import zstandard
 
 from gigloom.llm import blocks, substring_dedup
 
@@ -59,3 +62,24 @@ def test_distinct_keys_of_any_width():
         assert found[0] == sorted(set(keys.tolist()))
         for key, least, most in zip(*found):
             assert (least, most) == (docs[keys == key].min(), docs[keys == key].max())
+
+
+def test_memory_of_a_block_in_which_every_string_repeats():
+    # Made-up text of 2 MB.
+    text = np.random.default_rng(4).integers(97, 123, 1 << 21, np.uint8).tobytes()
+    table = pa.table({"ids": [np.arange(2).tobytes()], "digests": [bytes(range(64))], "texts": [zstandard.compress(text)],
+                      "lengths": [np.full(2, len(text) // 2).tobytes()]})
+    block = blocks.Block(table)
+    n = len(substring_dedup._sample_keys(block, 50, 0)[0])
+    got = pa.table({"bucket": [0], "n": [n], "kind": [0], "bits": [np.packbits(np.ones(n, bool)).tobytes()]})
+    tracemalloc.start()
+    try:
+        _, places, keys = substring_dedup._strings(block, got, 50, 0)
+        held = tracemalloc.get_traced_memory()[0]
+        tracemalloc.reset_peak()
+        found, *_ = blocks.distinct_keys(keys, places)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(keys) == len(found) == len(text) - 2 * 49
+    assert held < 20 * len(text) and most < 60 * len(text)

@@ -2,6 +2,7 @@ import numpy as np
 
 from gigloom.llm import vector_links
 from gigloom.llm.components import connected_components
+from gigloom.session import OUTPUT_DIR_KEY
 
 
 def brute_force(rows, cosine):
@@ -67,3 +68,21 @@ def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 60)] + [(5, 5), (60, 3), (3, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "x long, y long")).collect()}
     assert got == {k: 100 for k in range(100, 141)} | {k: 7 for k in range(7, 60)} | {3: 3, 60: 3}
+
+
+def test_components_of_few_links_are_written_to_few_files(spark, tmp_path):
+    links = spark.createDataFrame([(k, k + 1) for k in range(100)], "x long, y long")
+    settings = {OUTPUT_DIR_KEY: str(tmp_path), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = connected_components(links)
+        assert found.rdd.getNumPartitions() == 1
+        assert {r.component for r in found.collect()} == {0}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    files = sorted(len(list(folder.glob("part-*"))) for folder in (tmp_path / "llm").iterdir())
+    # Only the first table, whose size is not known before, has a file for each partition.
+    assert len(files) > 2 and files[-2] == 1
